@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quire.entities import ENTITIES, entity
 from quire.operators.gates import cast_to_entity, curate, curation_rules, land, raw_gate
 from quire.operators.versions import latest_version
-from quire.plans.features import FEATURE_DDL, build_customer_features
+from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL, build_customer_features
 from quire.sources.extracts import read_extract
 from quire.sources.layers import (
     curated_overwrite_sink,
@@ -62,7 +62,7 @@ def features_stored(
 
 
 def read_snapshots(spark: SparkSession, lake: str) -> DataFrame:
-    return layer_scan(spark, snapshot_path(lake), FEATURE_DDL)
+    return layer_scan(spark, snapshot_path(lake), FEATURE_DDL).select(*FEATURE_COLUMNS)
 
 
 def nightly_lake_refresh(
