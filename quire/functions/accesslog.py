@@ -21,6 +21,7 @@ LINE_PATTERN = (
     r'"session_id=([^ ]+) event_type=([^ ]+)"\z'
 )
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+SEPARATOR = "\u0001"
 
 FIELDS = (
     "ip", "user", "time", "method", "url", "protocol", "status", "size",
@@ -45,40 +46,47 @@ ROUTES = (
 )
 
 
-def parse_fields(line: str | Column = "line") -> dict[str, Column]:
-    """Typed fields of a line, all NULL unless the line is well formed."""
+def line_fields(line: str | Column = "line") -> Column:
+    """The twelve raw fields of a matching line as an array; NULL when the line does not match.
+
+    One regex pass rewrites a matching line into its fields joined by a
+    separator byte; the rare line that already holds that byte falls back to
+    one extraction per field.
+    """
     text = F.col(line) if isinstance(line, str) else line
-    raw = {name: F.regexp_extract(text, LINE_PATTERN, i + 1) for i, name in enumerate(FIELDS)}
-    event_time = F.try_to_timestamp(raw["time"], F.lit(TIME_FORMAT))
-    status = raw["status"].try_cast("int")
-    size = raw["size"].try_cast("int")
-    ok = (
-        F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
-        & event_time.isNotNull()
-        & status.isNotNull()
-        & size.isNotNull()
+    joined = F.split(
+        F.regexp_replace(text, LINE_PATTERN, SEPARATOR.join(f"${i + 1}" for i in range(len(FIELDS)))),
+        SEPARATOR,
     )
+    extracted = F.array(*[F.regexp_extract(text, LINE_PATTERN, i + 1) for i in range(len(FIELDS))])
+    return F.when(
+        F.coalesce(text.rlike(LINE_PATTERN), F.lit(False)),
+        F.when(~text.contains(SEPARATOR), joined).otherwise(extracted),
+    )
+
 
-    def keep(c: Column) -> Column:
-        return F.when(ok, c)
+def field(parts: str, name: str) -> Column:
+    """One raw field out of a ``line_fields`` array."""
+    return F.get(F.col(parts), FIELDS.index(name))
 
+
+def typed_fields(parts: str) -> dict[str, Column]:
+    """The three fields that need conversion, NULL when they do not convert."""
     return {
-        "ip": keep(raw["ip"]),
-        "user_email": keep(F.when(raw["user"] != "-", raw["user"])),
-        "event_time": keep(event_time),
-        "method": keep(raw["method"]),
-        "url": keep(raw["url"]),
-        "protocol": keep(raw["protocol"]),
-        "status": keep(status),
-        "size": keep(size),
-        "referrer": keep(F.when(raw["referrer"] != "-", raw["referrer"])),
-        "user_agent": keep(raw["user_agent"]),
-        "session_id": keep(raw["session_id"]),
-        "event_type": keep(raw["event_type"]),
-        "is_malformed": ~ok,
+        "event_time": F.try_to_timestamp(field(parts, "time"), F.lit(TIME_FORMAT)),
+        "status": field(parts, "status").try_cast("int"),
+        "size": field(parts, "size").try_cast("int"),
     }
 
 
+def well_formed(parts: str, typed: dict[str, str]) -> Column:
+    """A line matches the format and its time, status and size convert."""
+    cond = F.col(parts).isNotNull()
+    for c in typed.values():
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def query_param(query: Column, name: str) -> Column:
     """Raw value of the first ``name`` parameter of a query string; NULL when absent."""
     present = query.rlike(f"(^|&){name}=")

@@ -16,10 +16,10 @@ from quire.operators.gates import cast_to_entity, conform_schema, raw_gate, raw_
 from quire.operators.versions import latest_version
 from quire.plans import lake as L
 from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL
-from quire.plans.shop import DEFAULT_RUN_TIME
+from quire.plans.shop import DEFAULT_RUN_TIME, Shop
 from quire.session import new_work_dir, use_job_settings
 from quire.sources.extracts import read_extract
-from quire.sources.layers import layer_scan, scan_curated, scan_raw
+from quire.sources.layers import curated_overwrite_sink, layer_scan, scan_curated, scan_raw
 
 SNAPSHOT = date(2025, 1, 1)
 
@@ -83,9 +83,18 @@ def curate_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn feature snapshot for 2025-01-01 built through the stored layers."""
+    """Churn feature snapshot for 2025-01-01 computed from the four stored curated tables.
+
+    The curated tables are rebuilt from the extracts in one plan per entity
+    (raw gate, newest version, rules) and stored; the snapshot is computed from
+    what was stored and written to its own snapshot_date partition.
+    """
     lake = _lake(spark, "features")
-    return L.nightly_lake_refresh(spark, source_dir, lake, DEFAULT_RUN_TIME)
+    shop = Shop(spark, source_dir, run_time=DEFAULT_RUN_TIME)
+    for name in L.ENTITY_ORDER:
+        curated_overwrite_sink(shop.curated(name), lake, name)
+    L.features_stored(spark, lake, SNAPSHOT, DEFAULT_RUN_TIME)
+    return L.read_snapshots(spark, lake).filter(F.col("snapshot_date") == F.lit(SNAPSHOT))
 
 
 def nightly_lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

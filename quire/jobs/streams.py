@@ -37,19 +37,18 @@ def clickstream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "dedup")
     dest, ckpt = f"{work}/kept", f"{work}/_checkpoint"
     for _ in range(2):
-        kept = ST.first_deliveries(ST.log_stream(spark, log_path(source_dir)))
-        ST.run_until_drained(ST.write_kept(kept, dest, ckpt))
-    return spark.read.schema(ST.KEPT_SCHEMA).parquet(dest)
+        ST.run_until_drained(ST.dedup_into(ST.log_stream(spark, log_path(source_dir)), dest, ckpt))
+    return ST.read_kept(spark, dest)
 
 
 def events_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests and users per minute and event type, maintained by a stream of deduplicated lines."""
     use_job_settings(spark)
     work = new_work_dir(spark, "minutes")
-    contrib, result, ckpt = f"{work}/contributions", f"{work}/minutes", f"{work}/_checkpoint"
+    kept, contrib, result = f"{work}/kept", f"{work}/contributions", f"{work}/minutes"
+    ckpt = f"{work}/_checkpoint"
     for _ in range(2):
-        kept = ST.first_deliveries(ST.log_stream(spark, log_path(source_dir)))
-        ST.run_until_drained(ST.minute_counts(kept, contrib, result, ckpt))
+        ST.run_until_drained(ST.minute_counts(ST.log_stream(spark, log_path(source_dir)), kept, contrib, result, ckpt))
     return ST.read_minute_counts(spark, result)
 
 

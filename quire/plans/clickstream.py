@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.accesslog import PARSED_COLUMNS, parse_fields, route_of
+from quire.functions.accesslog import PARSED_COLUMNS, field, line_fields, route_of, typed_fields, well_formed
 from quire.functions.text import clean_email, normalize_term
 
 PARSED_DDL = (
@@ -21,10 +21,52 @@ PARSED_DDL = (
 )
 
 
+def _staged_parse(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Fields array, then typed fields, then the well-formed flag, each its own projection.
+
+    Separate projections let each expensive expression (the regex rewrite, the
+    time parse) run once per line however many columns read it.
+    """
+    typed = {"event_time": "_event_time", "status": "_status", "size": "_size"}
+    parts = log.select(*keep, "line", line_fields("line").alias("_parts"))
+    converted = parts.select(
+        *keep, "line", "_parts", *[c.alias(typed[n]) for n, c in typed_fields("_parts").items()]
+    )
+    return converted.withColumn("_ok", well_formed("_parts", typed))
+
+
 def parse_access_log(log: DataFrame, keep: tuple[str, ...] = ("seq_no",)) -> DataFrame:
     """Typed request rows; lines that do not match the format are flagged and kept."""
-    fields = parse_fields("line")
-    return log.select(*keep, *[fields[c].alias(c) for c in PARSED_COLUMNS], fields["is_malformed"].alias("is_malformed"))
+    staged = _staged_parse(log, keep)
+    ok = F.col("_ok")
+
+    def kept(c: F.Column) -> F.Column:
+        return F.when(ok, c)
+
+    user = field("_parts", "user")
+    referrer = field("_parts", "referrer")
+    columns = {
+        "ip": kept(field("_parts", "ip")),
+        "user_email": kept(F.when(user != "-", user)),
+        "event_time": kept(F.col("_event_time")),
+        "method": kept(field("_parts", "method")),
+        "url": kept(field("_parts", "url")),
+        "protocol": kept(field("_parts", "protocol")),
+        "status": kept(F.col("_status")),
+        "size": kept(F.col("_size")),
+        "referrer": kept(F.when(referrer != "-", referrer)),
+        "user_agent": kept(field("_parts", "user_agent")),
+        "session_id": kept(field("_parts", "session_id")),
+        "event_type": kept(field("_parts", "event_type")),
+    }
+    return staged.select(
+        *keep, *[columns[c].alias(c) for c in PARSED_COLUMNS], (~ok).alias("is_malformed")
+    )
+
+
+def flag_malformed(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The kept columns and ``line`` plus ``is_malformed``."""
+    return _staged_parse(log, keep).select(*keep, "line", (~F.col("_ok")).alias("is_malformed"))
 
 
 def request_routes(parsed: DataFrame) -> DataFrame:
@@ -33,22 +75,29 @@ def request_routes(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(r).withColumn("matches_trailer", F.col("route") == F.col("event_type"))
 
 
+def first_deliveries_flagged(log: DataFrame) -> DataFrame:
+    """``dedup_lines`` with each kept line's ``is_malformed`` flag."""
+    flagged = flag_malformed(log, ("seq_no",))
+    # Malformed lines group by their own seq_no as well, so every one survives.
+    own_key = F.when(F.col("is_malformed"), F.col("seq_no"))
+    return flagged.groupBy("line", own_key.alias("_own"), "is_malformed").agg(
+        F.min("seq_no").alias("seq_no")
+    ).select("seq_no", "line", "is_malformed")
+
+
 def dedup_lines(log: DataFrame) -> DataFrame:
     """Keep the first delivery (smallest seq_no) of each well-formed line; keep every malformed line.
 
     Duplicates combine map-side before the shuffle on the line text, so a line
     delivered very many times costs one row per input partition.
     """
-    flagged = log.select("seq_no", "line", parse_fields("line")["is_malformed"].alias("bad"))
-    good = flagged.filter(~F.col("bad")).groupBy("line").agg(F.min("seq_no").alias("seq_no"))
-    bad = flagged.filter(F.col("bad")).select("seq_no", "line")
-    return good.select("seq_no", "line").unionByName(bad)
+    return first_deliveries_flagged(log).select("seq_no", "line")
 
 
 def kept_requests(log: DataFrame) -> DataFrame:
     """Parsed, routed, well-formed requests of the lines that dedup keeps."""
-    kept = dedup_lines(log)
-    return request_routes(parse_access_log(kept).filter(~F.col("is_malformed")))
+    kept = first_deliveries_flagged(log).filter(~F.col("is_malformed")).select("seq_no", "line")
+    return request_routes(parse_access_log(kept))
 
 
 def user_of(c: str = "user_email") -> F.Column:
@@ -76,16 +125,13 @@ def conversion_funnel(requests: DataFrame) -> DataFrame:
     """Distinct users per day at each funnel stage, counted independently."""
     stages = ("book_view", "add_to_cart", "checkout", "order_created")
     names = ("viewed", "added", "checked_out", "ordered")
-    days = requests.filter(F.col("user_email").isNotNull()).select(utc_day().alias("day")).distinct()
-    touched = (
-        requests.filter(F.col("user_email").isNotNull() & F.col("route").isin(*stages))
-        .select(utc_day().alias("day"), user_of().alias("user"), "route")
+    stage = F.when(F.col("route").isin(*stages), F.col("route"))
+    out = (
+        requests.filter(F.col("user_email").isNotNull())
+        .select(utc_day().alias("day"), user_of().alias("user"), stage.alias("stage"))
         .distinct()
         .groupBy("day")
-        .agg(*[F.count_if(F.col("route") == s).alias(n) for s, n in zip(stages, names)])
-    )
-    out = days.join(touched, "day", "left").select(
-        "day", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names]
+        .agg(*[F.count_if(F.col("stage") == s).alias(n) for s, n in zip(stages, names)])
     )
     return out.withColumn(
         "view_to_order_rate", F.when(F.col("viewed") > 0, F.col("ordered") / F.col("viewed"))

@@ -52,11 +52,19 @@ def scan_curated(spark: SparkSession, base: str, entity_name: str) -> DataFrame:
 
 
 def raw_append_sink(df: DataFrame, base: str, entity_name: str, max_records_per_file: int = 5_000_000) -> str:
-    """Append a landed batch to the raw table, partitioned by ``ingestion_date``."""
+    """Append a landed batch to the raw table, partitioned by ``ingestion_date``.
+
+    Rows are range-clustered on (ingestion_date, key) first: a batch spanning
+    many extract nights writes one file per night and task rather than one per
+    night in every input split, and a single huge night is still spread over
+    many tasks by key.
+    """
     spec = entity(entity_name)
     path = layer_path(base, "raw", spec.name)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.write.mode("append")
+        df.repartitionByRange(parts, "ingestion_date", spec.key[0])
+        .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("ingestion_date")
         .parquet(path)

@@ -5,8 +5,8 @@ rows. Every job keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and restarted any number of times:
 
 * ``ingest`` copies every row, unchanged and exactly once, to a table.
-* ``first_deliveries`` drops re-delivered lines with per-line state that
-  expires a fixed time after the line's arrival.
+* ``dedup_into`` keeps the first delivery of each line; its state is the
+  kept-lines table itself, consulted only within a retention window.
 * ``minute_counts`` keeps per-minute request and user counts complete however
   late a line arrives, by storing each micro-batch's contribution under its
   batch id (a replayed batch overwrites itself) and recomputing the days the
@@ -17,17 +17,13 @@ so it can be stopped and restarted any number of times:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quire.functions.accesslog import parse_fields
-from quire.plans.clickstream import parse_access_log, request_routes
+from quire.plans.clickstream import flag_malformed, parse_access_log, request_routes
 from quire.sources.extracts import ACCESS_LOG_DDL
 from quire.sources.layers import scan_or_empty
 
@@ -64,72 +60,74 @@ def ingest(stream: DataFrame, destination: str, checkpoint: str) -> StreamingQue
     )
 
 
-STATE_SCHEMA = "seq_no long"
-KEPT_SCHEMA = "seq_no long, line string"
+KEPT_DDL = "seq_no bigint, line string, arrival_time timestamp, is_malformed boolean, batch_id bigint"
+KEPT_SCHEMA = "seq_no bigint, line string"
 
 
-def _make_first_delivery(retention_ms: int):
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.loc[rows["seq_no"].idxmin()]
-        state.update((int(first["seq_no"]),))
-        arrival_ms = int(pd.Timestamp(rows["arrival_time"].max()).value // 1_000_000)
-        state.setTimeoutTimestamp(max(arrival_ms, state.getCurrentWatermarkMs()) + retention_ms)
-        yield pd.DataFrame({"seq_no": [int(first["seq_no"])], "line": [key[0]]})
+def keep_first_deliveries(batch: DataFrame, batch_id: int, kept_path: str, retention: timedelta) -> DataFrame:
+    """Append one micro-batch's first deliveries to the kept-lines table; return them.
 
-    return first_delivery
-
-
-def first_deliveries(stream: DataFrame, retention: timedelta = timedelta(days=7)) -> DataFrame:
-    """Keep the first delivery (smallest seq_no) of each well-formed line; pass malformed lines.
-
-    State holds one small row per distinct well-formed line and expires
-    ``retention`` after the line's arrival, so a copy delivered later than that
-    is no longer recognised. Within one micro-batch the smallest seq_no wins, so
-    the result does not depend on how the stream is cut into batches.
+    Inside the batch, identical well-formed lines fold to the smallest seq_no;
+    lines already kept by an earlier batch whose arrival lies within
+    ``retention`` of this batch are dropped, so the dedup state is the kept
+    table itself, bounded in time. The batch's rows land in their own
+    ``batch_id`` partition, which a replay after a restart overwrites.
     """
-    flagged = stream.withColumn("_bad", parse_fields("line")["is_malformed"])
-    good = (
-        flagged.filter(~F.col("_bad"))
-        .select("seq_no", "line", "arrival_time")
-        .withWatermark("arrival_time", "1 hour")
-        .groupBy("line")
-        .applyInPandasWithState(
-            _make_first_delivery(int(retention.total_seconds() * 1000)),
-            KEPT_SCHEMA,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    spark = batch.sparkSession
+    flagged = flag_malformed(batch, ("seq_no", "arrival_time"))
+    own_key = F.when(F.col("is_malformed"), F.col("seq_no"))
+    folded = flagged.groupBy("line", own_key.alias("_own"), "is_malformed").agg(
+        F.min(F.struct("seq_no", "arrival_time")).alias("_first")
+    ).select("_first.seq_no", "line", "_first.arrival_time", "is_malformed")
+    oldest = folded.agg(F.min("arrival_time")).first()[0]
+    if oldest is None:
+        return folded.limit(0)
+    horizon = F.lit(oldest - retention).cast("timestamp")
+    seen = (
+        scan_or_empty(spark, kept_path, KEPT_DDL)
+        .filter((F.col("batch_id") < batch_id) & ~F.col("is_malformed") & (F.col("arrival_time") >= horizon))
+        .select("line")
+    )
+    fresh = folded.filter(F.col("is_malformed")).unionByName(
+        folded.filter(~F.col("is_malformed")).join(seen, "line", "left_anti")
+    )
+    (
+        fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(kept_path)
     )
-    bad = flagged.filter(F.col("_bad")).select("seq_no", "line")
-    return good.unionByName(bad)
+    return scan_or_empty(spark, kept_path, KEPT_DDL).filter(F.col("batch_id") == batch_id)
 
 
-def write_kept(kept: DataFrame, destination: str, checkpoint: str) -> StreamingQuery:
+def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str, retention: timedelta = timedelta(days=7)) -> StreamingQuery:
+    """Maintain the table of first deliveries from the log stream."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep_first_deliveries(batch, batch_id, kept_path, retention)
+
     return (
-        kept.writeStream.format("parquet")
-        .option("path", destination)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_kept(spark: SparkSession, kept_path: str) -> DataFrame:
+    return scan_or_empty(spark, kept_path, KEPT_DDL).select("seq_no", "line")
+
+
 CONTRIB_DDL = "window_start timestamp, event_type string, user string, requests bigint, day date, batch_id bigint"
 MINUTES_DDL = "window_start timestamp, event_type string, requests bigint, users bigint, day date"
 
 
-def _minute_merger(contrib_path: str, result_path: str):
+def _minute_merger(kept_path: str, contrib_path: str, result_path: str, retention: timedelta):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_access_log(batch).filter(~F.col("is_malformed"))
+        fresh = keep_first_deliveries(batch, batch_id, kept_path, retention)
+        parsed = parse_access_log(fresh.filter(~F.col("is_malformed")).select("seq_no", "line"))
         contrib = (
             parsed.groupBy(
                 F.date_trunc("minute", "event_time").alias("window_start"),
@@ -140,9 +138,9 @@ def _minute_merger(contrib_path: str, result_path: str):
             .withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id).cast("bigint")})
         )
         (
-            contrib.write.mode("overwrite")
+            contrib.sortWithinPartitions("day").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
+            .partitionBy("batch_id")
             .parquet(contrib_path)
         )
         days = spark.read.schema(CONTRIB_DDL).parquet(contrib_path).filter(
@@ -164,10 +162,13 @@ def _minute_merger(contrib_path: str, result_path: str):
     return merge
 
 
-def minute_counts(kept: DataFrame, contrib_path: str, result_path: str, checkpoint: str) -> StreamingQuery:
-    """Requests and distinct users per (minute, event type), kept complete for late lines."""
+def minute_counts(
+    stream: DataFrame, kept_path: str, contrib_path: str, result_path: str, checkpoint: str,
+    retention: timedelta = timedelta(days=7),
+) -> StreamingQuery:
+    """Requests and distinct users per (minute, event type) of first deliveries, complete for late lines."""
     return (
-        kept.writeStream.foreachBatch(_minute_merger(contrib_path, result_path))
+        stream.writeStream.foreachBatch(_minute_merger(kept_path, contrib_path, result_path, retention))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
