@@ -124,16 +124,16 @@ def _extract_night_bounds(spark: SparkSession, source_dir: str) -> tuple[date, d
     return nights[0], nights[1]
 
 
-def _quarter_horizons(first: date, last: date) -> list[date]:
-    """Run dates of a catch-up schedule: every quarter end, then the last night."""
-    horizons = [d for d in L.month_starts(first, last) if d.month in (1, 4, 7, 10) and d > first]
-    return [*horizons, last]
+def _quarter_horizons(first: date, last: date) -> list[date | None]:
+    """Run horizons of a catch-up schedule: every half-year start, then everything."""
+    horizons: list[date | None] = [d for d in L.month_starts(first, last) if d.month in (1, 7) and d > first]
+    return [*horizons, None]
 
 
 def raw_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the extracts night by night over repeated runs; rows per entity and night.
 
-    The runs follow a quarterly catch-up schedule and repeat one run, as a
+    The runs follow a half-yearly catch-up schedule and repeat one run, as a
     restart would; the ledger makes each night land exactly once.
     """
     lake = _lake(spark, "raw-incremental")

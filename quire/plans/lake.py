@@ -170,21 +170,22 @@ def raw_incremental_ingest(
         if up_to is not None:
             extract = extract.filter(F.to_date("extracted_at") <= F.lit(up_to))
         done = ledger.filter(F.col("entity") == name).select("night")
-        new_nights = _nights(extract).join(done, "night", "left_anti")
-        # One row per calendar day: bounded, so broadcasting it is safe.
-        todo = extract.join(
-            F.broadcast(new_nights),
-            F.to_date(extract["extracted_at"]) == new_nights["night"],
-            "left_semi",
-        )
-        landed = land(todo, name)
+        # One value per calendar day: a bounded list, safe to hold on the driver.
+        new_nights = [r.night for r in _nights(extract).join(done, "night", "left_anti").collect()]
+        if not new_nights:
+            continue
+        landed = land(extract.filter(F.to_date("extracted_at").isin(new_nights)), name)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            landed.write.mode("overwrite")
+            landed.repartitionByRange(parts, "ingestion_date", entity(name).key[0])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingestion_date")
             .parquet(layer_path(lake, "raw", name))
         )
-        new_nights.select(F.lit(name).alias("entity"), "night").write.mode("append").parquet(ledger_path)
+        spark.createDataFrame([(name, n) for n in new_nights], "entity string, night date").write.mode(
+            "append"
+        ).parquet(ledger_path)
 
 
 def raw_night_counts(spark: SparkSession, lake: str) -> DataFrame:
