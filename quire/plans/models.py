@@ -143,14 +143,11 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7,
         by_seg = {r["segment"]: [r[c] for c in cols] for r in means}
         if len(by_seg) < len(centers):
             # Re-seed an empty segment with the point farthest from its centre.
-            far = (
-                assigned.withColumn(
-                    "_d",
-                    sum(((F.col(c) - F.lit(0.0)) ** 2 for c in cols), F.lit(0.0)),
-                )
-                .orderBy(F.desc("_d"), "customer_id")
-                .first()
-            )
+            own_distance = F.lit(0.0)
+            for seg, center in by_seg.items():
+                d = sum(((F.col(c) - F.lit(center[j])) ** 2 for j, c in enumerate(cols)), F.lit(0.0))
+                own_distance = F.when(F.col("segment") == seg, d).otherwise(own_distance)
+            far = assigned.withColumn("_d", own_distance).orderBy(F.desc("_d"), "customer_id").first()
             for i in range(len(centers)):
                 if i not in by_seg:
                     by_seg[i] = [far[c] for c in cols]
