@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Words kept between batches before a table of words starts anew; bounds a worker's memory.
 MAX_WORDS = 300_000
 
 
 def map_batches(
-    frame: DataFrame, schema: str, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
+    frame: DataFrame, schema: str | StructType, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
 ) -> DataFrame:
     """Apply to every Arrow batch the function that ``start`` makes once per task."""
 

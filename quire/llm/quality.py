@@ -8,6 +8,7 @@ whole texts in Arrow batches against fixed thresholds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,9 @@ from quire.llm.language import labelled_sample
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: Least probability of good text, and the probability of toxic text that rejects it.
+MIN_GOOD = 0.5
+MAX_TOXIC = 0.5
 SYMBOLS = b"#*$%&|<>"
 #: Bytes that start no code point in a word: white space and UTF-8 continuation bytes.
 _NOT_CHARS = b" \t\n\x0b\f\r" + bytes(range(0x80, 0xC0))
@@ -157,8 +161,48 @@ def base_counts(text: bytes, numbers: np.ndarray) -> tuple[int, int, int, int, i
     )
 
 
+def _scorer(model: QualityModel, min_good: float, max_toxic: float) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function from batches of documents to their scores."""
+    size = len(model.weights)
+
+    def describe(words: list[bytes]) -> np.ndarray:
+        return np.column_stack([fingerprints(words, len(words)).view(np.float64), model.word_rows(words)])
+
+    table = WordTable(describe)
+
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = utf8(batch)
+        numbers = [table.numbers(text.split()) for text in texts]
+        lengths = lengths_of(numbers)
+        rows = table.values()[np.concatenate([*numbers, np.zeros(0, np.int64)])]
+        totals = sums_by_part(rows[:, 1:], lengths)
+        prints = np.ascontiguousarray(rows[:, 0]).view(np.uint64)
+        if len(prints) > 1:
+            pairs = model.weights[_pair_features(prints, size)]
+            ends = np.cumsum(lengths)[:-1] - 1
+            pairs[ends[(ends >= 0) & (ends < len(pairs))]] = 0  # no pair reaches into the next text
+            totals += sums_by_part(np.concatenate([pairs, np.zeros((1, 2))]), lengths)
+        odds = model.probabilities(totals, lengths)
+        base = np.array([base_counts(*one) for one in zip(texts, numbers, strict=True)], np.int64).reshape(-1, 5)
+        table.trim()
+        failed = (base[:, 0] < MIN_WORDS) | (100 * base[:, 4] > MAX_REPEATED_PERCENT * base[:, 0])
+        names = [column.split()[0] for column in BASE_SCHEMA.split(", ")]
+        return pa.record_batch(
+            {"doc_id": batch.column("doc_id")}
+            | {name: pa.array(base[:, k]) for k, name in enumerate(names)}
+            | {
+                "base_failed": pa.array(failed),
+                "kept": pa.array(~failed & (odds[:, 0] >= min_good) & (odds[:, 1] < max_toxic)),
+                "good": pa.array(odds[:, 0]),
+                "toxic": pa.array(odds[:, 1]),
+            }
+        )
+
+    return score
+
+
 def score_quality(
-    docs: DataFrame, model: QualityModel, min_good: float = 0.5, max_toxic: float = 0.5
+    docs: DataFrame, model: QualityModel, min_good: float = MIN_GOOD, max_toxic: float = MAX_TOXIC
 ) -> DataFrame:
     """Base counts, probabilities ``good`` and ``toxic``, and the verdict ``kept`` per document.
 
@@ -167,44 +211,17 @@ def score_quality(
     ``max_toxic``. A null or empty text has no words and fails. Repeated rows give
     repeated results; other columns are not read.
     """
+    schema = f"doc_id long, {BASE_SCHEMA}, base_failed boolean, kept boolean, good double, toxic double"
+    return map_batches(docs.select("doc_id", "text"), schema, lambda: _scorer(model, min_good, max_toxic))
+
+
+def keep_good(
+    docs: DataFrame, model: QualityModel, min_good: float = MIN_GOOD, max_toxic: float = MAX_TOXIC
+) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, unchanged and with all their columns."""
 
     def start():
-        size = len(model.weights)
-
-        def describe(words: list[bytes]) -> np.ndarray:
-            return np.column_stack([fingerprints(words, len(words)).view(np.float64), model.word_rows(words)])
-
-        table = WordTable(describe)
-
-        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = utf8(batch)
-            numbers = [table.numbers(text.split()) for text in texts]
-            lengths = lengths_of(numbers)
-            rows = table.values()[np.concatenate([*numbers, np.zeros(0, np.int64)])]
-            totals = sums_by_part(rows[:, 1:], lengths)
-            prints = np.ascontiguousarray(rows[:, 0]).view(np.uint64)
-            if len(prints) > 1:
-                pairs = model.weights[_pair_features(prints, size)]
-                ends = np.cumsum(lengths)[:-1] - 1
-                pairs[ends[(ends >= 0) & (ends < len(pairs))]] = 0  # no pair reaches into the next text
-                totals += sums_by_part(np.concatenate([pairs, np.zeros((1, 2))]), lengths)
-            odds = model.probabilities(totals, lengths)
-            base = np.array([base_counts(*one) for one in zip(texts, numbers, strict=True)], np.int64).reshape(-1, 5)
-            table.trim()
-            failed = (base[:, 0] < MIN_WORDS) | (100 * base[:, 4] > MAX_REPEATED_PERCENT * base[:, 0])
-            names = [column.split()[0] for column in BASE_SCHEMA.split(", ")]
-            return pa.record_batch(
-                {"doc_id": batch.column("doc_id")}
-                | {name: pa.array(base[:, k]) for k, name in enumerate(names)}
-                | {
-                    "base_failed": pa.array(failed),
-                    "kept": pa.array(~failed & (odds[:, 0] >= min_good) & (odds[:, 1] < max_toxic)),
-                    "good": pa.array(odds[:, 0]),
-                    "toxic": pa.array(odds[:, 1]),
-                }
-            )
-
-        return score
+        score = _scorer(model, min_good, max_toxic)
+        return lambda batch: batch.filter(score(batch).column("kept"))
 
-    schema = f"doc_id long, {BASE_SCHEMA}, base_failed boolean, kept boolean, good double, toxic double"
-    return map_batches(docs.select("doc_id", "text"), schema, start)
+    return map_batches(docs, docs.schema, start)
