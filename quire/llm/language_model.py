@@ -162,10 +162,10 @@ def _average(copies: DataFrame, model: gru.Parameters, fan: int = 32) -> gru.Par
 def score_documents(
     docs: DataFrame,
     training: DataFrame,
-    common: int = 100_000,
-    size: int = 2_048,
+    common: int = 200_000,
+    size: int = 1_024,
     width: int = 16,
-    class_size: int = 64,
+    class_size: int = 32,
     rounds: int = 2,
     share: float = 0.03,
 ) -> DataFrame:
