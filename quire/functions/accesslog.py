@@ -71,7 +71,10 @@ def field(parts: str, name: str) -> Column:
 
 
 def typed_fields(parts: str) -> dict[str, Column]:
-    """The three fields that need conversion, NULL when they do not convert."""
+    """The three fields that need conversion, NULL when they do not convert.
+
+    The pattern admits any number of digits, so a status or size beyond an int is NULL.
+    """
     return {
         "event_time": F.try_to_timestamp(field(parts, "time"), F.lit(TIME_FORMAT)),
         "status": field(parts, "status").try_cast("int"),
@@ -79,12 +82,9 @@ def typed_fields(parts: str) -> dict[str, Column]:
     }
 
 
-def well_formed(parts: str, typed: dict[str, str]) -> Column:
-    """A line matches the format and its time, status and size convert."""
-    cond = F.col(parts).isNotNull()
-    for c in typed.values():
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def well_formed(parts: str, event_time: str) -> Column:
+    """A line matches the format and records a time that exists."""
+    return F.col(parts).isNotNull() & F.col(event_time).isNotNull()
 
 
 def query_param(query: Column, name: str) -> Column:

@@ -42,7 +42,7 @@ def _shop(spark: SparkSession, source_dir: str) -> Shop:
 def snapshot_features(shop: Shop, snapshot: date = SNAPSHOT) -> DataFrame:
     return build_customer_features(
         shop.curated("customers"), shop.curated("orders"), shop.curated("order_items"),
-        shop.curated("books"), snapshot, shop.run_time,
+        shop.catalog(), snapshot, shop.run_time,
     )
 
 
@@ -51,13 +51,13 @@ def snapshot_features(shop: Shop, snapshot: date = SNAPSHOT) -> DataFrame:
 def category_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, units, orders and buyers per book category."""
     shop = _shop(spark, source_dir)
-    return S.category_revenue_monthly(shop.valid_lines(), shop.curated("books"))
+    return S.category_revenue_monthly(shop.valid_lines(), shop.catalog())
 
 
 def bestsellers_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling books of each month by units."""
     shop = _shop(spark, source_dir)
-    return S.bestsellers_top_k(shop.valid_lines(), shop.curated("books"), 10)
+    return S.bestsellers_top_k(shop.valid_lines(), shop.catalog(), 10)
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,9 +216,11 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One quality line per source table: volume, versions, duplicates, gate losses, yield."""
     shop = _shop(spark, source_dir)
-    orphans = _orphans(shop).groupBy(F.split_part("relation", F.lit("."), F.lit(1)).alias("entity")).agg(
-        F.count(F.lit(1)).alias("orphan_rows")
-    )
+    orders, items = shop.curated("orders"), shop.curated("order_items")
+    broken = {
+        "orders": I.rows_with_orphans(orders, [(shop.curated("customers"), "customer_id")]),
+        "order_items": I.rows_with_orphans(items, [(orders, "order_id"), (shop.catalog(), "book_id")]),
+    }
     parts = []
     for table in SOURCE_TABLES:
         name = TABLE_ENTITY[table]
@@ -233,14 +235,12 @@ def data_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         distinct_rows = extract.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         curated = shop.curated(name).agg(F.count(F.lit(1)).alias("curated_rows"))
-        row = (
-            summary.crossJoin(distinct_rows).crossJoin(curated)
-            .withColumn("entity", F.lit(name))
-            .join(orphans, "entity", "left")
-            .select(
-                F.lit(table).alias("table_name"), "source_rows", "distinct_rows", "distinct_keys",
-                "raw_rows", "curated_rows", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
-            )
+        orphans = broken[name] if name in broken else shop.curated(name).limit(0)
+        orphan_rows = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
+        # one row each, so these joins pair a single row with a single row
+        row = summary.crossJoin(distinct_rows).crossJoin(curated).crossJoin(orphan_rows).select(
+            F.lit(table).alias("table_name"), "source_rows", "distinct_rows", "distinct_keys",
+            "raw_rows", "curated_rows", "orphan_rows",
         )
         parts.append(row)
     out = parts[0]
@@ -373,7 +373,7 @@ def clickstream_customer_link(spark: SparkSession, source_dir: str) -> DataFrame
 def book_view_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views and cart adds per ISBN beside units sold."""
     shop = _shop(spark, source_dir)
-    return K.book_view_to_purchase(K.kept_requests(shop.access_log()), shop.curated("books"), shop.valid_lines())
+    return K.book_view_to_purchase(K.kept_requests(shop.access_log()), shop.catalog(), shop.valid_lines())
 
 
 def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

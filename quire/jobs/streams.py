@@ -45,10 +45,10 @@ def events_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests and users per minute and event type, maintained by a stream of deduplicated lines."""
     use_job_settings(spark)
     work = new_work_dir(spark, "minutes")
-    kept, contrib, result = f"{work}/kept", f"{work}/contributions", f"{work}/minutes"
+    kept, result = f"{work}/kept", f"{work}/minutes"
     ckpt = f"{work}/_checkpoint"
     for _ in range(2):
-        ST.run_until_drained(ST.minute_counts(ST.log_stream(spark, log_path(source_dir)), kept, contrib, result, ckpt))
+        ST.run_until_drained(ST.minute_counts(ST.log_stream(spark, log_path(source_dir)), kept, result, ckpt))
     return ST.read_minute_counts(spark, result)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quire.operators.ranking import global_position
 
 
-def cohort_filter(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose column matches a SQL LIKE pattern (case-sensitive)."""
-    return df.filter(F.col(column).like(pattern))
+def cohort_filter(df: DataFrame, column: str, wanted: str | Sequence[str]) -> DataFrame:
+    """Rows whose column matches a SQL LIKE pattern, or equals one of several values (case-sensitive)."""
+    key = F.col(column)
+    return df.filter(key.like(wanted) if isinstance(wanted, str) else key.isin(list(wanted)))
 
 
 def customers_with_matching_order(customers: DataFrame, orders: DataFrame, condition: Column) -> DataFrame:

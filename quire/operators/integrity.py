@@ -60,6 +60,20 @@ def unique_violations(current: Mapping[str, DataFrame], constraints: Sequence[tu
     return out
 
 
+def rows_with_orphans(child: DataFrame, references: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Child rows of which at least one non-null reference matches no parent, each row once.
+
+    ``references`` holds each parent with the key column that both sides share.
+    """
+    marked, broken = child, F.lit(False)
+    for number, (parent, column) in enumerate(references):
+        found = f"_found_{number}"
+        parents = parent.select(column).distinct().withColumn(found, F.lit(True))
+        marked = marked.join(parents, column, "left")
+        broken = broken | (F.col(column).isNotNull() & F.col(found).isNull())
+    return marked.filter(broken).select(child.columns)
+
+
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, column: str, parent_key: str, child_id: str, relation: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent key."""
     parents = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()

@@ -32,7 +32,7 @@ def _staged_parse(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     converted = parts.select(
         *keep, "line", "_parts", *[c.alias(typed[n]) for n, c in typed_fields("_parts").items()]
     )
-    return converted.withColumn("_ok", well_formed("_parts", typed))
+    return converted.withColumn("_ok", well_formed("_parts", typed["event_time"]))
 
 
 def parse_access_log(log: DataFrame, keep: tuple[str, ...] = ("seq_no",)) -> DataFrame:
@@ -64,9 +64,11 @@ def parse_access_log(log: DataFrame, keep: tuple[str, ...] = ("seq_no",)) -> Dat
     )
 
 
-def flag_malformed(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """The kept columns and ``line`` plus ``is_malformed``."""
-    return _staged_parse(log, keep).select(*keep, "line", (~F.col("_ok")).alias("is_malformed"))
+def flag_malformed(log: DataFrame, keep: tuple[str, ...], day: str | None = None) -> DataFrame:
+    """The kept columns and ``line`` plus ``is_malformed``, and the event day if a name for it is given."""
+    staged = _staged_parse(log, keep)
+    days = [F.when(F.col("_ok"), F.to_date("_event_time")).alias(day)] if day else []
+    return staged.select(*keep, "line", (~F.col("_ok")).alias("is_malformed"), *days)
 
 
 def request_routes(parsed: DataFrame) -> DataFrame:

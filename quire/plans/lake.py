@@ -304,7 +304,7 @@ def feature_snapshot_backfill(
         shop = Shop(spark, source_dir, run_time=run_time, extracted_before=cutoff)
         features = build_customer_features(
             shop.curated("customers"), shop.curated("orders"), shop.curated("order_items"),
-            shop.curated("books"), snap, run_time, churn_window_days,
+            shop.catalog(), snap, run_time, churn_window_days,
         )
         snapshot_sink(features, path)
     return path

@@ -127,7 +127,7 @@ def _nearest(cols: list[str], centers: list[list[float]]) -> F.Column:
     return seg
 
 
-def stable_kmeans(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def stable_kmeans(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7) -> DataFrame:
     """k-means segments where every point is nearest to its own segment's mean.
 
     Spark ML's k-means gives the starting centres; then assignment to the
@@ -138,7 +138,7 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7,
     km = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in km.clusterCenters()]
     assigned = points.withColumn("segment", _nearest(cols, centers)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         by_seg = {r["segment"]: [r[c] for c in cols] for r in means}
         if len(by_seg) < len(centers):
@@ -159,7 +159,6 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 4, seed: int = 7,
         centers = new_centers
         if changes == 0:
             return assigned
-    return assigned
 
 
 def customer_segments(features: DataFrame, k: int = 4) -> DataFrame:

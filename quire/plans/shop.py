@@ -55,8 +55,13 @@ class Shop:
     def raw(self, entity_name: str) -> DataFrame:
         return land(self.extract(entity_name), entity_name)
 
-    def curated(self, entity_name: str) -> DataFrame:
-        return curate(self.raw(entity_name), entity_name, self.run_time)
+    def curated(self, entity_name: str, without: tuple[str, ...] = ()) -> DataFrame:
+        """The entity's curated rows; columns named in ``without`` are neither read nor moved."""
+        return curate(self.raw(entity_name).drop(*without), entity_name, self.run_time)
+
+    def catalog(self) -> DataFrame:
+        """Curated books without their long descriptions."""
+        return self.curated("books", without=("description",))
 
     def valid_orders(self) -> DataFrame:
         return valid_orders(self.curated("orders"))

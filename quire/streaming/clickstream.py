@@ -5,20 +5,17 @@ rows. Every job keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and restarted any number of times:
 
 * ``ingest`` copies every row, unchanged and exactly once, to a table.
-* ``dedup_into`` keeps the first delivery of each line; its state is the
-  kept-lines table itself, consulted only within a retention window.
+* ``dedup_into`` keeps the first delivery of each line, however late its copies
+  come; its state is the kept-lines table itself, of which a batch reads and
+  rewrites only the event days that it holds.
 * ``minute_counts`` keeps per-minute request and user counts complete however
-  late a line arrives, by storing each micro-batch's contribution under its
-  batch id (a replayed batch overwrites itself) and recomputing the days the
-  batch touched.
+  late a line arrives, by recounting the days the batch changed.
 * ``route_counts_closed`` emits per-minute route counts once a minute closes,
   dropping lines later than the allowed lateness.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,52 +57,62 @@ def ingest(stream: DataFrame, destination: str, checkpoint: str) -> StreamingQue
     )
 
 
-KEPT_DDL = "seq_no bigint, line string, arrival_time timestamp, is_malformed boolean, batch_id bigint"
+KEPT_DDL = "seq_no bigint, line string, day date, month date, batch_id bigint"
 KEPT_SCHEMA = "seq_no bigint, line string"
+MINUTES_DDL = "window_start timestamp, event_type string, requests bigint, users bigint, day date, month date, batch_id bigint"
 
 
-def keep_first_deliveries(batch: DataFrame, batch_id: int, kept_path: str, retention: timedelta) -> DataFrame:
-    """Append one micro-batch's first deliveries to the kept-lines table; return them.
+def _latest(stored: DataFrame) -> DataFrame:
+    """Each day as its last batch wrote it; rows without a day come from all batches."""
+    last = stored.filter("day is not null").groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    # One row per calendar day: small enough to broadcast for any age of the log.
+    dated = stored.join(F.broadcast(last), ["day", "batch_id"], "left_semi")
+    return dated.unionByName(stored.filter("day is null"))
 
-    Inside the batch, identical well-formed lines fold to the smallest seq_no;
-    lines already kept by an earlier batch whose arrival lies within
-    ``retention`` of this batch are dropped, so the dedup state is the kept
-    table itself, bounded in time. The batch's rows land in their own
-    ``batch_id`` partition, which a replay after a restart overwrites.
-    """
-    spark = batch.sparkSession
-    flagged = flag_malformed(batch, ("seq_no", "arrival_time"))
-    own_key = F.when(F.col("is_malformed"), F.col("seq_no"))
-    folded = flagged.groupBy("line", own_key.alias("_own"), "is_malformed").agg(
-        F.min(F.struct("seq_no", "arrival_time")).alias("_first")
-    ).select("_first.seq_no", "line", "_first.arrival_time", "is_malformed")
-    oldest = folded.agg(F.min("arrival_time")).first()[0]
-    if oldest is None:
-        return folded.limit(0)
-    horizon = F.lit(oldest - retention).cast("timestamp")
-    seen = (
-        scan_or_empty(spark, kept_path, KEPT_DDL)
-        .filter((F.col("batch_id") < batch_id) & ~F.col("is_malformed") & (F.col("arrival_time") >= horizon))
-        .select("line")
-    )
-    fresh = folded.filter(F.col("is_malformed")).unionByName(
-        folded.filter(~F.col("is_malformed")).join(seen, "line", "left_anti")
-    )
+
+def _store(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Add a batch's days; folders are by month and batch, so a replay replaces its own output only."""
     (
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows.withColumns({"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
+        .hint("rebalance", "month")
+        .sortWithinPartitions("month", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(kept_path)
+        .partitionBy("month", "batch_id")
+        .parquet(path)
     )
-    return scan_or_empty(spark, kept_path, KEPT_DDL).filter(F.col("batch_id") == batch_id)
 
 
-def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str, retention: timedelta = timedelta(days=7)) -> StreamingQuery:
+def keep_first_deliveries(batch: DataFrame, batch_id: int, kept_path: str) -> DataFrame:
+    """Merge one micro-batch into the kept-lines table; return the days it changed.
+
+    Copies of a well-formed line have the same text, hence the same event day. So
+    only the days that occur in the batch are read, folded to the smallest seq_no
+    per line and written anew under the batch's id. Nothing is overwritten but
+    the batch's own output when a restart replays it, and no state ever expires.
+    """
+    spark = batch.sparkSession
+    parsed = flag_malformed(batch, ("seq_no",), day="day").persist()
+    try:
+        days = [row.day for row in parsed.select("day").filter("day is not null").distinct().collect()]
+        months = sorted({day.replace(day=1) for day in days})
+        earlier = scan_or_empty(spark, kept_path, KEPT_DDL).filter(
+            F.col("month").isin(months) & F.col("day").isin(days) & (F.col("batch_id") < batch_id)
+        )
+        before = _latest(earlier)
+        dated = parsed.filter("day is not null").select("seq_no", "line", "day")
+        merged = before.select(dated.columns).unionByName(dated).groupBy("line", "day").agg(F.min("seq_no").alias("seq_no"))
+        _store(merged.unionByName(parsed.filter("day is null").select(merged.columns)), batch_id, kept_path)
+    finally:
+        parsed.unpersist()
+    return scan_or_empty(spark, kept_path, KEPT_DDL).filter((F.col("batch_id") == batch_id) & F.col("day").isNotNull())
+
+
+def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str) -> StreamingQuery:
     """Maintain the table of first deliveries from the log stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keep_first_deliveries(batch, batch_id, kept_path, retention)
+        keep_first_deliveries(batch, batch_id, kept_path)
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -116,59 +123,25 @@ def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str, retention: ti
 
 
 def read_kept(spark: SparkSession, kept_path: str) -> DataFrame:
-    return scan_or_empty(spark, kept_path, KEPT_DDL).select("seq_no", "line")
-
+    return _latest(scan_or_empty(spark, kept_path, KEPT_DDL)).select("seq_no", "line")
 
-CONTRIB_DDL = "window_start timestamp, event_type string, user string, requests bigint, day date, batch_id bigint"
-MINUTES_DDL = "window_start timestamp, event_type string, requests bigint, users bigint, day date"
 
-
-def _minute_merger(kept_path: str, contrib_path: str, result_path: str, retention: timedelta):
+def _minute_merger(kept_path: str, result_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = keep_first_deliveries(batch, batch_id, kept_path, retention)
-        parsed = parse_access_log(fresh.filter(~F.col("is_malformed")).select("seq_no", "line"))
-        contrib = (
-            parsed.groupBy(
-                F.date_trunc("minute", "event_time").alias("window_start"),
-                "event_type",
-                F.lower("user_email").alias("user"),
-            )
-            .agg(F.count(F.lit(1)).alias("requests"))
-            .withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id).cast("bigint")})
-        )
-        (
-            contrib.sortWithinPartitions("day").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(contrib_path)
-        )
-        days = spark.read.schema(CONTRIB_DDL).parquet(contrib_path).filter(
-            F.col("batch_id") == batch_id
-        ).select("day").distinct()
-        every = scan_or_empty(spark, contrib_path, CONTRIB_DDL)
-        # Days touched by one micro-batch: a handful of calendar days, safe to broadcast.
-        touched = every.join(F.broadcast(days), "day", "left_semi")
-        minutes = touched.groupBy("day", "window_start", "event_type").agg(
-            F.sum("requests").alias("requests"), F.count_distinct("user").alias("users")
-        )
-        (
-            minutes.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(result_path)
+        changed = keep_first_deliveries(batch, batch_id, kept_path)
+        requests = parse_access_log(changed.select("seq_no", "line"))
+        minutes = requests.groupBy(F.date_trunc("minute", "event_time").alias("window_start"), "event_type").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_distinct(F.lower("user_email")).alias("users")
         )
+        _store(minutes.withColumn("day", F.to_date("window_start")), batch_id, result_path)
 
     return merge
 
 
-def minute_counts(
-    stream: DataFrame, kept_path: str, contrib_path: str, result_path: str, checkpoint: str,
-    retention: timedelta = timedelta(days=7),
-) -> StreamingQuery:
+def minute_counts(stream: DataFrame, kept_path: str, result_path: str, checkpoint: str) -> StreamingQuery:
     """Requests and distinct users per (minute, event type) of first deliveries, complete for late lines."""
     return (
-        stream.writeStream.foreachBatch(_minute_merger(kept_path, contrib_path, result_path, retention))
+        stream.writeStream.foreachBatch(_minute_merger(kept_path, result_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -176,7 +149,7 @@ def minute_counts(
 
 
 def read_minute_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return scan_or_empty(spark, result_path, MINUTES_DDL).select(
+    return _latest(scan_or_empty(spark, result_path, MINUTES_DDL)).select(
         "window_start", "event_type", "requests", "users"
     )
 

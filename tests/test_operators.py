@@ -254,3 +254,36 @@ def test_kmeans_assignment_is_stable(spark):
     for p in pts:
         d = {s: sum((p[j + 1] - m[j]) ** 2 for j in range(3)) for s, m in means.items()}
         assert d[seg[p[0]]] <= min(d.values()) + 1e-9
+
+
+def test_components_of_a_long_chain(spark):
+    """500 records, each linked with the next one only, form one component."""
+    links = [(f"c{n:03d}", f"v{n + step}") for n in range(500) for step in (0, 1)]
+    records = spark.createDataFrame([(f"c{n:03d}",) for n in range(500)], "customer_id string")
+    got = connected_components(records, "customer_id", spark.createDataFrame(links, "customer_id string, value string"))
+    assert {r.component for r in got.collect()} == {"c000"}
+
+
+def test_rows_with_two_broken_references_count_once(spark):
+    from quire.operators.integrity import rows_with_orphans
+
+    items = spark.createDataFrame([(1, 1, 1), (2, 9, 9), (3, 9, 1), (4, None, 1)], "item int, order_id int, book_id int")
+    orders, books = (spark.createDataFrame([(1,)], f"{name} int") for name in ("order_id", "book_id"))
+    got = rows_with_orphans(items, [(orders, "order_id"), (books, "book_id")])
+    assert sorted(r.item for r in got.collect()) == [2, 3]
+
+
+def test_cohorts_by_pattern_and_by_list(spark):
+    from quire.operators.cohorts import cohort_filter
+
+    people = spark.createDataFrame([("ann@a.test",), ("bob@b.test",), (None,)], "email string")
+    assert [r.email for r in cohort_filter(people, "email", "%@a.test").collect()] == ["ann@a.test"]
+    assert [r.email for r in cohort_filter(people, "email", ["bob@b.test"]).collect()] == ["bob@b.test"]
+
+
+def test_revenue_does_not_read_book_descriptions(spark, data_dir):
+    from quire.jobs import reports
+
+    plan = reports.category_revenue_monthly(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    read = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert read and not any("description" in columns for columns in read)

@@ -59,3 +59,23 @@ def test_stream_dedup_and_ingest_match_batch_across_restart(spark):
     assert got == expected
     copied = spark.read.schema(ACCESS_LOG_DDL).parquet(f"{work}/copy")
     assert sorted(r.seq_no for r in copied.collect()) == [r[0] for r in rows]
+
+
+def test_stream_dedup_keeps_the_smallest_seq_no_whatever_the_batch_order(spark):
+    """A later copy arrives first, another one nine days late; a replayed batch changes nothing."""
+    when = dt.datetime(2024, 3, 5, 14, 0, tzinfo=dt.timezone.utc)
+    line = TEMPLATE.format(ip=1, user=1, m=1, s=1, isbn=1, size=3_000_000_000, n=1)
+    other = TEMPLATE.format(ip=2, user=2, m=1, s=9, isbn=1, size=5, n=2)
+    batches = [
+        [(10, "a", when, line), (11, "a", when, "junk")],
+        [(1, "b", when, line), (2, "b", when, "junk"), (3, "b", when, other)],
+        [(20, "c", when + dt.timedelta(days=9), line)],
+    ]
+    work = tempfile.mkdtemp(prefix="quire-stream-")
+    merge = ST._minute_merger(f"{work}/kept", f"{work}/minutes")
+    for number in (0, 1, 1, 2):
+        merge(spark.createDataFrame(batches[number], ACCESS_LOG_DDL), number)
+    got = sorted(tuple(r) for r in ST.read_kept(spark, f"{work}/kept").collect())
+    assert got == [(1, line), (2, "junk"), (3, other), (11, "junk")]
+    minutes = ST.read_minute_counts(spark, f"{work}/minutes").collect()
+    assert [(r.requests, r.users) for r in minutes] == [(2, 2)]
