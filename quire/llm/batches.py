@@ -12,21 +12,33 @@ from pyspark.sql.types import StructType
 
 #: Words kept between batches before a table of words starts anew; bounds a worker's memory.
 MAX_WORDS = 300_000
+#: Batches above this size are scored in parts; a single longer row stays whole.
+MAX_BATCH_BYTES = 4 << 20
 
 
 def map_batches(
     frame: DataFrame, schema: str | StructType, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
 ) -> DataFrame:
-    """Apply to every Arrow batch the function that ``start`` makes once per task."""
+    """Apply to every Arrow batch, in parts of bounded size, the function that ``start`` makes once per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = start()
         for batch in batches:
-            yield score(batch)
+            yield from map(score, parts(batch))
 
     return frame.mapInArrow(run, schema)
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, halved until each part is small or a single row."""
+    if batch.num_rows < 2 or batch.nbytes <= MAX_BATCH_BYTES:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from parts(batch.slice(0, half))
+        yield from parts(batch.slice(half))
+
+
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """A text column as UTF-8; null counts as empty."""
     return [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]

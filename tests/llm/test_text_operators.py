@@ -14,9 +14,10 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quire.llm import gru
+from quire.llm import batches, gru
 from quire.llm.bpe import Codec, SPLIT_PATTERN, encode_documents, round_trip_digests
 from quire.llm.chat import digest_conversations, escape, format_conversations, unescape
 from quire.llm.contamination import find_contamination, normal_words, remove_contaminated
@@ -225,6 +226,15 @@ def test_quality_counts_and_verdicts(spark, data_dir):
     assert score_quality(documents(spark, ODD_TEXTS), model).filter("kept").count() == 0
 
 
+def test_large_batches_are_scored_in_parts(monkeypatch):
+    monkeypatch.setattr(batches, "MAX_BATCH_BYTES", 1_000)
+    texts = ["a" * 10, None, "b" * 5_000, "", *["c" * 90] * 50]
+    found = list(batches.parts(pa.record_batch({"text": texts})))
+    assert [text for part in found for text in part.column("text").to_pylist()] == texts
+    assert all(part.num_rows == 1 or part.nbytes <= 1_000 for part in found)
+    assert [part.num_rows for part in batches.parts(pa.record_batch({"text": pa.array([], pa.string())}))] == [0]
+
+
 def test_recurrent_model_slopes():
     draw = np.random.default_rng(0)
     start = gru.new_parameters(np.log(np.full(12, 1 / 12)), 5, 4)
