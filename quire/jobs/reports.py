@@ -330,7 +330,9 @@ def request_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily distinct users viewing, adding, checking out and ordering."""
-    return K.conversion_funnel(_requests(spark, source_dir))
+    # copies of a line hold the same user, day and route, so distinct users need no dedup
+    lines = K.parse_access_log(_shop(spark, source_dir).access_log().select("seq_no", "line"))
+    return K.conversion_funnel(K.request_routes(lines.filter(~F.col("is_malformed"))))
 
 
 def search_terms_daily(spark: SparkSession, source_dir: str) -> DataFrame:
