@@ -46,18 +46,20 @@ def raw_gate_reasons(spec: EntitySpec) -> Column:
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
-def land(df: DataFrame, entity_name: str) -> DataFrame:
-    """Cast an extract to the entity schema, add lineage, drop rows failing the raw gate.
+def land(df: DataFrame, entity_name: str, run_time: datetime | None = None) -> DataFrame:
+    """Cast a batch to the entity schema, add lineage, drop rows failing the raw gate.
 
     Each extract run is one ingestion: ``ingestion_timestamp`` is the row's
-    ``extracted_at`` and ``ingestion_date`` its UTC date. Nothing is
-    deduplicated; repeated rows stay repeated.
+    ``extracted_at`` and ``ingestion_date`` its UTC date. A batch from another
+    source has no such column and takes ``run_time`` instead; its columns may all
+    be text. Nothing is deduplicated; repeated rows stay repeated.
     """
     spec = entity(entity_name)
+    ingested = F.col("extracted_at") if run_time is None else F.lit(run_time)
     landed = df.select(
         *cast_to_entity(df, spec),
         F.lit(spec.name).alias("source_table"),
-        F.col("extracted_at").cast("timestamp").alias("ingestion_timestamp"),
+        ingested.cast("timestamp").alias("ingestion_timestamp"),
     ).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
     return landed.filter(raw_gate(spec))
 
@@ -84,13 +86,17 @@ def curate(raw: DataFrame, entity_name: str, run_time: datetime) -> DataFrame:
     version fails is absent, and an older version never takes its place.
     Soft-deleted rows stay.
     """
-    spec = entity(entity_name)
-    newest = newest_raw(raw, spec)
+    return apply_rules(newest_raw(raw, entity(entity_name)), entity_name, run_time)
+
+
+def apply_rules(newest: DataFrame, entity_name: str, run_time: datetime) -> DataFrame:
+    """Clean the newest raw versions, keep those that pass the rules and add curation lineage."""
+    spec, columns = entity(entity_name), newest.columns
     if spec.cleaner is not None:
         newest = spec.cleaner(newest)
     run_ts = F.lit(run_time).cast("timestamp")
     return newest.filter(curation_rules(spec)).select(
-        *raw.columns,
+        *columns,
         F.lit(spec.name).alias("curated_entity"),
         run_ts.alias("curated_timestamp"),
         F.to_date(run_ts).alias("curated_date"),

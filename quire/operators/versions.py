@@ -11,6 +11,7 @@ choice among full ties deterministic.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,35 @@ def latest_version(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return df.groupBy(*keys).agg(packed).select(*keys, "_newest.*").select(*df.columns)
 
 
+def versions_as_of(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], known_at: str, dates: Sequence[date]
+) -> DataFrame:
+    """``latest_version`` of the rows known before each date, with that date as ``snapshot_date``.
+
+    One pass serves all dates: rows are reduced per key and first date that sees
+    them, and each key's newest version holds until a later date sees a newer one.
+    """
+    keys, order_by = list(keys), list(order_by)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    days = F.array(*[F.lit(day) for day in sorted(dates)])
+    unseen_by = F.size(F.filter(days, lambda day: day.cast("timestamp") <= F.col(known_at)))
+    reduced = (
+        df.withColumn("_from", unseen_by)
+        .filter(F.col("_from") < len(dates))
+        .groupBy(*keys, "_from")
+        .agg(F.max(F.struct(*order_by, *rest)).alias("_newest"))
+    )
+    in_time = Window.partitionBy(*keys).orderBy("_from")
+    held = reduced.select(
+        *keys,
+        F.max("_newest").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("_newest"),
+        "_from",
+        F.lead("_from", 1, len(dates)).over(in_time).alias("_until"),
+    )
+    span = F.slice(days, F.col("_from") + 1, F.col("_until") - F.col("_from"))
+    return held.select(*keys, "_newest.*", F.explode(span).alias("snapshot_date")).select(*df.columns, "snapshot_date")
+
+
 def distinct_versions(df: DataFrame, key: str, version_col: str, pick_by: Sequence[str]) -> DataFrame:
     """One row per distinct (key, version), valued from the row greatest by ``pick_by``."""
     return latest_version(df, [key, version_col], pick_by)

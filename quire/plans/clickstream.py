@@ -264,8 +264,10 @@ def top_viewed_books(requests: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def user_sessions(requests: DataFrame, gap_minutes: int = 30, bucket: str = "1 hour") -> DataFrame:
-    """Split each user's requests into sessions at gaps longer than ``gap_minutes``.
+def label_sessions(requests: DataFrame, *keep: str, gap_minutes: int = 30, bucket: str = "1 hour") -> DataFrame:
+    """Each user's requests with ``origin``, which is the same for all requests of a session.
+
+    A session ends at a gap longer than ``gap_minutes``; ``keep`` names further columns to return.
 
     Sessions are cut inside (user, time bucket) groups first, so one very busy
     account is spread over many tasks. Then one summary row per (user, bucket)
@@ -277,6 +279,7 @@ def user_sessions(requests: DataFrame, gap_minutes: int = 30, bucket: str = "1 h
         user_of().alias("user"),
         "event_time",
         "route",
+        *keep,
         F.unix_micros("event_time").alias("t"),
         F.window("event_time", bucket).start.alias("bucket"),
     )
@@ -313,13 +316,17 @@ def user_sessions(requests: DataFrame, gap_minutes: int = 30, bucket: str = "1 h
         )
         .select("user", "bucket", "first_origin")
     )
-    labelled = local.join(linked, ["user", "bucket"]).withColumn(
+    return local.join(linked, ["user", "bucket"]).withColumn(
         "origin",
         F.when(F.col("local_idx") == 1, F.col("first_origin")).otherwise(
             F.struct(F.col("bucket").alias("b"), F.col("local_idx").cast("long").alias("i"))
         ),
     )
-    return labelled.groupBy("user", "origin").agg(
+
+
+def user_sessions(requests: DataFrame) -> DataFrame:
+    """Start, end and activity of each user's sessions."""
+    return label_sessions(requests).groupBy("user", "origin").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),

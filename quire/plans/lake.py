@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.entities import ENTITIES, entity
-from quire.operators.gates import cast_to_entity, curate, curation_rules, land, raw_gate
-from quire.operators.versions import latest_version
+from quire.operators.gates import apply_rules, cast_to_entity, curate, curation_rules, land, raw_gate
+from quire.operators.versions import latest_version, versions_as_of
 from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL, build_customer_features
 from quire.sources.extracts import read_extract
 from quire.sources.layers import (
@@ -39,6 +39,11 @@ def raw_ingest(spark: SparkSession, source_dir: str, lake: str, entity_name: str
     return raw_append_sink(landed, lake, entity_name)
 
 
+def ingest_table(rows: DataFrame, lake: str, entity_name: str, run_time: datetime) -> str:
+    """Land rows from any tabular source, text columns included, as one run at ``run_time``."""
+    return raw_append_sink(land(rows, entity_name, run_time), lake, entity_name)
+
+
 def curate_stored(spark: SparkSession, lake: str, entity_name: str, run_time: datetime) -> str:
     """Rebuild one curated table from the entity's whole raw history."""
     curated = curate(scan_raw(spark, lake, entity_name), entity_name, run_time)
@@ -293,21 +298,23 @@ def feature_snapshot_backfill(
 ) -> str:
     """Rebuild snapshots as the lake stood on each date.
 
-    For snapshot S only rows extracted before S 00:00 UTC are read; they pass
-    the raw gate and curation exactly as the nightly jobs would, and the
-    snapshot replaces only its own ``snapshot_date`` partition.
+    For snapshot S only rows extracted before S 00:00 UTC count; they pass the raw
+    gate and curation exactly as the nightly jobs would. The extracts are read once
+    for all dates. A snapshot replaces only its own ``snapshot_date`` partition.
     """
-    from quire.plans.shop import Shop
-
-    for snap in snapshots:
-        cutoff = datetime(snap.year, snap.month, snap.day, tzinfo=run_time.tzinfo)
-        shop = Shop(spark, source_dir, run_time=run_time, extracted_before=cutoff)
-        features = build_customer_features(
-            shop.curated("customers"), shop.curated("orders"), shop.curated("order_items"),
-            shop.catalog(), snap, run_time, churn_window_days,
-        )
-        snapshot_sink(features, path)
-    return path
+    dates = list(snapshots)
+
+    def curated(name: str, *without: str) -> DataFrame:
+        spec = entity(name)
+        raw = land(read_extract(spark, source_dir, name), name).drop(*without)
+        order = ["updated_at", "ingestion_timestamp", *spec.tie_breakers]
+        return apply_rules(versions_as_of(raw, spec.key, order, "ingestion_timestamp", dates), name, run_time)
+
+    features = build_customer_features(
+        curated("customers"), curated("orders"), curated("order_items"), curated("books", "description"),
+        None, run_time, churn_window_days,
+    )
+    return snapshot_sink(features.hint("rebalance", "snapshot_date"), path)
 
 
 __all__ = [

@@ -27,16 +27,19 @@ def valid_orders(curated_orders: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(curated_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Curated lines of the given orders, priced and counted, with the order's fields."""
+def valid_lines(curated_items: DataFrame, orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Curated lines of the given orders, priced and counted, with the order's fields.
+
+    ``by`` names further columns on which lines and orders must agree.
+    """
     lines = curated_items.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0)).select(
-        "order_item_id", "order_id", "book_id", "quantity", "unit_price", "line_total"
+        *by, "order_item_id", "order_id", "book_id", "quantity", "unit_price", "line_total"
     )
-    return lines.join(orders.select("order_id", "customer_id", "order_timestamp"), "order_id")
+    return lines.join(orders.select(*by, "order_id", "customer_id", "order_timestamp"), [*by, "order_id"])
 
 
-def live_books(curated_books: DataFrame) -> DataFrame:
-    return curated_books.filter(F.col("deleted_at").isNull()).select("book_id", "category")
+def live_books(curated_books: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return curated_books.filter(F.col("deleted_at").isNull()).select(*by, "book_id", "category")
 
 
 @dataclass
