@@ -30,9 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MIXED_SPACE = re.compile(r" \s|\s ")
 #: Chunks whose ids a worker remembers.
 MAX_CHUNKS = 400_000
-_NO_PAIR = 1 << 62
+#: Above rank * length of any piece; marks pairs that never merge.
+_NO_RANK = 1 << 45
 #: Children of a node of the segment tree.
-FAN = 16
+FAN = 32
 
 
 def space_chunks(text: str) -> list[str] | None:
@@ -49,29 +50,26 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     rank_of = ranks.get
     after = list(range(1, end + 2))  # where the token that starts here ends
     before = list(range(-1, end))
-    pairs = [rank_of(piece[start : start + 2], -1) for start in range(end - 1)]
     # leaf: rank * end + position of the pair that starts here; above, the least of each FAN nodes
-    levels = [[_NO_PAIR if rank < 0 else rank * end + start for start, rank in enumerate(pairs)] or [_NO_PAIR]]
-    while len(levels[-1]) > FAN:
-        below = levels[-1]
-        levels.append([min(below[node : node + FAN]) for node in range(0, len(below), FAN)])
-    leaves, top = levels[0], levels[-1]
+    leaves = top = [rank_of(piece[start : start + 2], _NO_RANK) * end + start for start in range(end - 1)] or [_NO_RANK]
+    levels = [leaves]
+    while len(top) > FAN:
+        top = [min(top[node : node + FAN]) for node in range(0, len(top), FAN)]
+        levels.append(top)
 
-    while (first := min(top)) != _NO_PAIR:
+    while (first := min(top)) < _NO_RANK:
         start = first % end
         gone = after[start]
         after[start] = behind = after[gone]
         if behind < end:
-            leaves[gone] = _NO_PAIR
+            leaves[gone] = _NO_RANK
             before[behind] = start
-            rank = rank_of(piece[start : after[behind]], -1)
-            leaves[start] = _NO_PAIR if rank < 0 else rank * end + start
+            leaves[start] = rank_of(piece[start : after[behind]], _NO_RANK) * end + start
         else:
-            leaves[start] = _NO_PAIR
+            leaves[start] = _NO_RANK
         ahead = before[start]
         if ahead >= 0:
-            rank = rank_of(piece[ahead:behind], -1)
-            leaves[ahead] = _NO_PAIR if rank < 0 else rank * end + ahead
+            leaves[ahead] = rank_of(piece[ahead:behind], _NO_RANK) * end + ahead
         if leaves is not top:
             nodes = {start, min(gone, end - 2), max(ahead, 0)}
             for below, above in zip(levels, levels[1:], strict=False):
@@ -94,7 +92,9 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(split_pattern).findall
+        # ids by chunk; once half of what may be kept is new, chunks not met since then go
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
@@ -108,15 +108,17 @@ class Codec:
         chunks = space_chunks(text)
         if chunks is None:
             chunks = self.pieces(text)
-        known, ids = self.known, []
+        known, older, ids = self.known, self.older, []
         for chunk in chunks:
             found = known.get(chunk)
             if found is None:
-                found = self._encode_chunk(chunk)
-                if len(known) >= MAX_CHUNKS:
-                    known.clear()
+                found = older.get(chunk)
+                if found is None:
+                    found = self._encode_chunk(chunk)
                 if len(chunk) < 100:
                     known[chunk] = found
+                if len(known) >= MAX_CHUNKS // 2:
+                    self.older, self.known = older, known = known, {}
             ids.append(found)
         return b"".join(ids)
 
