@@ -163,9 +163,9 @@ def score_documents(
     docs: DataFrame,
     training: DataFrame,
     common: int = 200_000,
-    size: int = 1_024,
+    size: int = 2_048,
     width: int = 16,
-    class_size: int = 32,
+    class_size: int = 64,
     rounds: int = 2,
     share: float = 0.03,
 ) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quire.llm import batches, gru
+from quire.llm import batches, gru, language_model
 from quire.llm.bpe import Codec, SPLIT_PATTERN, encode_documents, round_trip_digests
 from quire.llm.chat import digest_conversations, escape, format_conversations, unescape
 from quire.llm.contamination import find_contamination, normal_words, remove_contaminated
@@ -277,3 +277,12 @@ def test_document_likelihood(spark):
         assert row.base_score == pytest.approx(base) and row.score <= 0
     known = range(len(ODD_TEXTS), len(texts))
     assert sum(got[number].score for number in known) > sum(got[number].base_score for number in known)
+
+
+def test_the_recurrent_model_tells_2047_words_apart(spark, monkeypatch):
+    models = []
+    average = language_model._average
+    monkeypatch.setattr(language_model, "_average", lambda copies, model: models.append(model) or average(copies, model))
+    training = documents(spark, [" ".join(f"v{number}" for number in range(3_000))] * 40)
+    score_documents(training.limit(1), training).collect()
+    assert {len(model["inputs"]) for model in models} == {2_048}
