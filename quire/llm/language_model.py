@@ -167,15 +167,15 @@ def score_documents(
     width: int = 16,
     class_size: int = 64,
     rounds: int = 2,
-    share: float = 0.03,
+    share: float = 0.5,
 ) -> DataFrame:
     """Log10 probability of every whole text of ``docs``, learning from ``training``.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (by word counts alone) and ``score`` (by the
     recurrent model). Words are counted over all training texts; the model of ``size``
-    words trains on ``share`` of them in each round. A null text is empty: its end is its
-    only token. Repeated rows give repeated results; other columns are not read.
+    words trains on ``share`` of them in each round, by default on every text once. A null
+    text is empty: its end is its only token. Repeated rows give repeated results; other columns are not read.
     """
     counts = count_words(training).checkpoint()
     vocabulary = read_vocabulary(counts, common, size - 1)

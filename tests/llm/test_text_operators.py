@@ -286,3 +286,18 @@ def test_the_recurrent_model_tells_2047_words_apart(spark, monkeypatch):
     training = documents(spark, [" ".join(f"v{number}" for number in range(3_000))] * 40)
     score_documents(training.limit(1), training).collect()
     assert {len(model["inputs"]) for model in models} == {2_048}
+
+
+def test_the_recurrent_model_trains_on_every_text(spark, monkeypatch):
+    trained = []
+    average = language_model._average
+
+    def counted(copies, model):
+        copies = copies.checkpoint()
+        trained.append(copies.groupBy().sum("words").first()[0] or 0)
+        return average(copies, model)
+
+    monkeypatch.setattr(language_model, "_average", counted)
+    training = documents(spark, [" ".join(WORDS)] * 300)
+    row = score_documents(training.limit(1), training).first()
+    assert sum(trained) == row.train_tokens == 300 * (len(WORDS) + 1)
