@@ -4,8 +4,8 @@ The parser's events are cut into lines at block elements. Parts of a page that n
 hold its article, such as menus and forms, are skipped by element, role or class
 name. For the other lines the ratio of text to tags is smoothed with a Gaussian, so
 that a short paragraph among long ones ranks with them, and lines over a threshold
-form the content. The element that holds this content gives the text, all its lines
-included.
+form the content. If it lies in article or main elements, these give the text, else the
+innermost element that holds all of it; all their lines are included, short ones too.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ BLOCKS = CONTAINERS | SKIPPED | frozenset(
     "summary th thead tfoot ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Share of the content that the chosen element must hold.
+#: Elements by which a page marks its article.
+ARTICLES = frozenset(("article", "main"))
+#: Share of the content that these must hold to be taken for the article.
 MOST = 0.9
 
 
@@ -49,6 +51,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, tuple[int, ...]]] = [("", False, ())]
         self.parts: list[str] = []
         self.tags = self.elements = 0
+        self.articles: set[int] = set()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -74,6 +77,8 @@ class _Lines(HTMLParser):
         own = tag in SKIPPED or (tag == "header" and "article" not in [name for name, _, _ in self.open])
         if tag in CONTAINERS or own or named:
             self.elements += 1
+            if tag in ARTICLES:
+                self.articles.add(self.elements)
             hidden = skipped or own or (named and tag not in ("html", "body", "main"))
             self.open.append((tag, hidden, (*path, self.elements) if tag in CONTAINERS else path))
 
@@ -111,12 +116,12 @@ def main_text(html: str) -> str:
     sizes = np.array([len(text) for text, _, _ in lines], float)
     ratios = smoothed(sizes / np.array([max(tags, 1) for _, tags, _ in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    held: dict[int, float] = {}
-    for inside, size, (_, _, path) in zip(content, sizes, lines, strict=True):
-        for element in path if inside else ():
-            held[element] = held.get(element, 0) + size
-    # elements are numbered as they open, so the last that holds most content is the innermost
-    chosen = max((element for element, size in held.items() if size >= MOST * sizes[content].sum()), default=None)
+    marked = np.array([not parser.articles.isdisjoint(path) for _, _, path in lines])
+    if sizes[content & marked].sum() >= MOST * sizes[content].sum():
+        return " ".join(text for (text, _, _), inside in zip(lines, marked, strict=True) if inside)
+    around = set.intersection(*(set(path) for (_, _, path), inside in zip(lines, content, strict=True) if inside))
+    # elements are numbered as they open, so the last one around all content is the innermost
+    chosen = max(around, default=None)
     return " ".join(text for text, _, path in lines if chosen is None or chosen in path)
 
 

@@ -25,7 +25,7 @@ from quire.llm.language import identify_language, train_language_model
 from quire.llm.language_model import score_documents
 from quire.llm.line_dedup import remove_repeated_lines, repeated_lines
 from quire.llm.near_duplicates import join_near_duplicates, keep_one_of_each
-from quire.llm.page_text import extract_text
+from quire.llm.page_text import extract_text, main_text
 from quire.llm.quality import base_counts, score_quality, train_quality_model
 from quire.llm.token_counts import count_tokens
 
@@ -202,6 +202,16 @@ def test_page_text_leaves_out_everything_but_the_article(spark):
     assert all(row.n_chars == len(row.text) for row in got.values())
 
 
+def test_page_text_keeps_short_parts_beside_a_long_one():
+    long = ("plain words of the article " * 50).strip()
+    parts = f"<div><h1>Title</h1></div><div><p>{long}</p><p>{long}</p></div><section><p>Short end.</p></section>"
+    whole = f"Title {long} {long} Short end."
+    assert main_text(f"<body><article>{parts}</article><div>Else</div></body>") == whole
+    assert main_text(f"<body><article><header><h1>Title</h1></header><div>{long}</div></article></body>") == f"Title {long}"
+    assert main_text(f"<body><main><article>{long}</article><article>Second</article></main></body>") == f"{long} Second"
+    assert main_text(f"<body><div>{parts}</div></body>") == whole
+
+
 def test_language_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = train_language_model(docs.filter("doc_id % 4 != 0"))
