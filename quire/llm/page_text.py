@@ -23,13 +23,19 @@ from quire.llm.batches import map_batches
 SKIPPED = frozenset(
     "head script style noscript template iframe object svg canvas nav footer aside form select button dialog menu".split()
 )
-#: Words in class, id or role that mark such a part.
+#: Names in class, id or role that mark such a part, alone or joined with each other, as in cookie-notice.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
     "complementary contentinfo search widget".split()
 )
+#: Words that may stand beside them in such a name, as in comment-list. Names with any other word, such as has-sidebar
+#: or comments-open, tell how an element is laid out and don't hide it.
+PART_WORDS = frozenset(
+    "area bar block bottom box button buttons container form inner item items links list panel posts primary secondary "
+    "section site slot top unit wrap wrapper".split()
+)
 CONTAINERS = frozenset("html body main article section div table tbody tr td header".split())
 BLOCKS = CONTAINERS | SKIPPED | frozenset(
     "address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
@@ -42,6 +48,15 @@ ARTICLES = frozenset(("article", "main"))
 MOST = 0.9
 
 
+def _names_skipped_part(value: str) -> bool:
+    """Whether one of the names in a class, id or role attribute marks a part without article text."""
+    for name in value.lower().split():
+        words = {word for word in re.split(r"[\W_]+", name) if word and not word[0].isdigit()}
+        if words & SKIPPED_NAMES and words <= SKIPPED_NAMES | PART_WORDS:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, enclosing containers) for each line outside skipped parts."""
 
@@ -70,16 +85,13 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         _, skipped, path = self.open[-1]
-        named = any(
-            name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(re.split(r"[\W_]+", value.lower()))
-            for name, value in attrs
-        )
+        named = any(name in ("class", "id", "role") and value and _names_skipped_part(value) for name, value in attrs)
         own = tag in SKIPPED or (tag == "header" and "article" not in [name for name, _, _ in self.open])
         if tag in CONTAINERS or own or named:
             self.elements += 1
             if tag in ARTICLES:
                 self.articles.add(self.elements)
-            hidden = skipped or own or (named and tag not in ("html", "body", "main"))
+            hidden = skipped or own or (named and tag not in ("html", "body", *ARTICLES))
             self.open.append((tag, hidden, (*path, self.elements) if tag in CONTAINERS else path))
 
     def handle_endtag(self, tag: str) -> None:

@@ -212,6 +212,15 @@ def test_page_text_keeps_short_parts_beside_a_long_one():
     assert main_text(f"<body><div>{parts}</div></body>") == whole
 
 
+@pytest.mark.parametrize(
+    "start", ['div class="content has-sidebar"', 'article class="post comments-open"', 'div id="no-ads"', 'article class="promo"']
+)
+def test_page_text_is_not_hidden_by_names_about_layout(start):
+    hidden = '<div class="comment-list">Reply</div><div id="ad-12">Buy</div><div class="box site-footer">End</div>'
+    page = f"<body><{start}><h1>Title</h1><p>Words of the article.</p>{hidden}</{start.split()[0]}></body>"
+    assert main_text(page) == "Title Words of the article."
+
+
 def test_language_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = train_language_model(docs.filter("doc_id % 4 != 0"))
