@@ -157,11 +157,12 @@ def test_repeated_lines_equal_brute_force(spark):
     for _ in range(90):
         lines = [edited(draw, draw.choice(bases), draw.choice([0, 0, 1, 2])) for _ in range(draw.randint(0, 5))]
         texts.append("\n".join(map(" ".join, lines)))
+    texts += ["All rights reserved.\n\r\na\tb\tc\td\te\tf\n\r\n"] * 2
     seen, expected = [], set()
     for number, text in enumerate(texts):
         for line, words in enumerate(part.split(" ") for part in (text or "").split("\n")):
             words = [word for word in words if word]
-            if len(words) >= 5:
+            if "".join(words).strip():
                 own = windows(words, 5)
                 if any(words == other or len(own & some) >= 0.8 * len(own | some) for other, some in seen):
                     expected.add((number, line))
