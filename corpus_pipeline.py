@@ -1,7 +1,7 @@
 """From crawled documents to token ids, in five stages.
 
 Poor and toxic texts go first, then lines and whole documents that repeat, then
-documents that hold benchmark items; the rest is encoded. Each stage is stored as
+documents that are full of benchmark items, and such items inside others; the rest is encoded. Each stage is stored as
 Parquet before the next one reads it.
 """
 
@@ -38,8 +38,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are contaminated with benchmark items."""
-    return remove_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Drop documents that are contaminated with benchmark items, and cut such items out of the others."""
+    cleaned = remove_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    return cleaned.withColumn("n_chars", F.col("n_chars") - F.col("n_cut")).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

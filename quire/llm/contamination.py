@@ -11,6 +11,7 @@ the driver nor a task ever holds an unbounded set.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -243,7 +244,43 @@ def _merge(parts: list[DataFrame]) -> DataFrame:
     return joined.withColumn("spans", F.when(F.size("spans") > 0, merged).otherwise(none))
 
 
+def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words in these ranges and what stands between them; all else stays."""
+    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_FOLD))]
+    for start, end in sorted(spans, reverse=True):
+        text = text[: words[start][0]] + text[words[end - 1][1] :]
+    return text
+
+
+def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the ``spans`` that ``found`` lists by ``doc_id``, and ``n_cut``, the characters taken out.
+
+    ``doc_id`` must be unique. All other columns stay as they are; a clashing ``n_cut`` is replaced.
+    """
+
+    def start():
+        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = zip(utf8(batch), batch.column("spans").to_pylist(), strict=True)
+            texts = pa.array([without_spans(text, spans) for text, spans in rows], pa.binary())
+            return pa.record_batch({"doc_id": batch.column("doc_id"), "_cut_text": texts.cast(pa.string())})
+
+        return score
+
+    hit = found.filter(F.size("spans") > 0).select("doc_id", "spans")
+    cut = map_batches(docs.select("doc_id", "text").join(hit, "doc_id"), "doc_id long, _cut_text string", start)
+    length = F.length("text") - F.length(F.coalesce("_cut_text", "text"))
+    joined = docs.join(cut, "doc_id", "left").withColumns(
+        {"text": F.coalesce("_cut_text", "text"), "n_cut": F.coalesce(length, F.lit(0)).cast("long")}
+    )
+    return joined.select([column for column in docs.columns if column != "n_cut"] + ["n_cut"])
+
+
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, unchanged and with all their columns."""
-    verdicts = find_contamination(docs, items).filter("contaminated").select("doc_id").distinct()
-    return docs.join(verdicts, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that are not contaminated, what they hold of the items cut out.
+
+    Adds ``n_cut`` as ``cut_spans`` does. ``doc_id`` must be unique. Words that only meet
+    by a cut are not searched again.
+    """
+    found = find_contamination(docs, items).filter("n_hit > 0").select("doc_id", "contaminated", "spans").checkpoint()
+    clean = docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return cut_spans(clean, found.filter("not contaminated"))

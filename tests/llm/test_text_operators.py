@@ -121,6 +121,16 @@ def test_contamination_equals_brute_force(spark):
     assert {row.doc_id for row in remove_contaminated(docs, benchmark).collect()} == clean
 
 
+def test_items_are_cut_out_of_texts_that_stay(spark):
+    item = " ".join(f"Item{number}," for number in range(13))
+    before, after = "é word\n" * 200, " End. " + "word " * 100
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [f"{before}{item}{after}", before, None, item])
+    got = {row.doc_id: row for row in remove_contaminated(docs, benchmark).collect()}
+    assert {number: row.text for number, row in got.items()} == {0: f"{before},{after}", 1: before, 2: None}
+    assert [got[number].n_cut for number in range(3)] == [len(item) - 1, 0, 0]
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     draw = random.Random(1)
     texts = ODD_TEXTS[:5]
