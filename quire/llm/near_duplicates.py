@@ -1,10 +1,10 @@
 """N-gram Jaccard join: all texts whose sets of word 5-grams are at least 80% alike.
 
-MinHash signatures of every text form a forest: each tree is a trie over signatures of
-its own hash functions, and texts under one node share a prefix. The level at which
-nodes are read moves up from the leaves, to shorter prefixes, until a pair at the
-wanted similarity meets in some tree with the target recall. Texts that meet are
-then compared exactly.
+The MinHash signature of every text is cut into bands, here called trees, of equal
+length. Texts with the same values in a band meet in one of its nodes. The length is
+the longest at which a pair at the wanted similarity meets in some band with the target
+recall; it is computed once and is the same for all texts. Texts that meet are then
+compared exactly.
 
 Equal texts count as one. A large node is compared in blocks of rows, each pair of
 blocks in a task of its own, and only totals per text leave a block, never pairs.
