@@ -46,6 +46,11 @@ def space_chunks(text: str) -> list[str] | None:
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece, merging the lowest-ranked pair first, leftmost among equals."""
+    return [ranks[token] for token in merged_tokens(piece, ranks)]
+
+
+def merged_tokens[Text: (bytes, str)](piece: Text, ranks: dict[Text, int]) -> list[Text]:
+    """The tokens that are left of a piece, bytes or characters, when no pair has a rank."""
     end = len(piece)
     rank_of = ranks.get
     after = list(range(1, end + 2))  # where the token that starts here ends
@@ -77,11 +82,11 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 for node in nodes:
                     above[node] = min(below[node * FAN : node * FAN + FAN])
 
-    ids, start = [], 0
+    tokens, start = [], 0
     while start < end:
-        ids.append(ranks[piece[start : after[start]]])
+        tokens.append(piece[start : after[start]])
         start = after[start]
-    return ids
+    return tokens
 
 
 class Codec:

@@ -14,6 +14,7 @@ from quire.llm.language_model import score_documents
 from quire.llm.line_dedup import remove_repeated_lines
 from quire.llm.near_duplicates import join_near_duplicates
 from quire.llm.page_text import extract_text
+from quire.llm.pieces import encode_pieces, piece_digests
 from quire.llm.quality import score_quality, train_quality_model
 from quire.llm.token_counts import count_tokens
 from quire.session import new_work_dir
@@ -84,3 +85,9 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = read_rank_file(spark, f"file://{vocabulary_file('byte_bpe_multi_50k.tiktoken')}")
     return round_trip_digests(read(spark, folder, "documents"), ranks)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = read_rank_file(spark, f"file://{vocabulary_file('piece_bpe_32k.model')}")
+    return piece_digests(encode_pieces(read(spark, folder, "documents"), model), model)
