@@ -15,11 +15,10 @@ from quire.entities import entity
 from quire.operators.gates import cast_to_entity, conform_schema, raw_gate, raw_gate_reasons
 from quire.operators.versions import latest_version
 from quire.plans import lake as L
-from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop
 from quire.session import new_work_dir, use_job_settings
 from quire.sources.extracts import read_extract
-from quire.sources.layers import curated_overwrite_sink, layer_scan, scan_curated, scan_raw
+from quire.sources.layers import curated_overwrite_sink, scan_curated, scan_raw
 
 SNAPSHOT = date(2025, 1, 1)
 
@@ -150,14 +149,11 @@ def curated_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame
     """Merge the order extract into curated orders over repeated runs; the final table."""
     lake = _lake(spark, "curated-merge")
     first, last = _extract_night_bounds(spark, source_dir)
-    state = None
     for i, up_to in enumerate(_quarter_horizons(first, last)):
-        state = L.curated_orders_merge(spark, source_dir, lake, up_to)
+        L.curated_orders_merge(spark, source_dir, lake, DEFAULT_RUN_TIME, up_to)
         if i == 0:
-            state = L.curated_orders_merge(spark, source_dir, lake, up_to)
-    return L.read_merged_orders(spark, state, DEFAULT_RUN_TIME).drop(
-        "curated_entity", "curated_timestamp", "curated_date"
-    )
+            L.curated_orders_merge(spark, source_dir, lake, DEFAULT_RUN_TIME, up_to)
+    return scan_curated(spark, lake, "orders").drop("curated_entity", "curated_timestamp", "curated_date")
 
 
 BACKFILL_FIRST = date(2023, 2, 1)
@@ -165,10 +161,10 @@ BACKFILL_FIRST = date(2023, 2, 1)
 
 def feature_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly churn snapshots from 2023-02-01 to 2025-01-01, each as the lake stood then."""
-    path = _lake(spark, "backfill")
+    lake = _lake(spark, "backfill")
     snaps = L.month_starts(BACKFILL_FIRST, SNAPSHOT)
-    L.feature_snapshot_backfill(spark, source_dir, path, snaps, DEFAULT_RUN_TIME)
-    return layer_scan(spark, path, FEATURE_DDL).select(*FEATURE_COLUMNS)
+    L.feature_snapshot_backfill(spark, source_dir, L.snapshot_table(lake), snaps, DEFAULT_RUN_TIME)
+    return L.read_snapshots(spark, lake)
 
 
 def latest_version_of_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +201,6 @@ def raw_gate_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
         rejects = rejects.unionByName(p)
     path = f"{lake}/quarantine/raw_rejects"
     rejects.write.mode("overwrite").partitionBy("entity").parquet(path)
-    return layer_scan(
-        spark, path, "record_id string, extracted_at timestamp, reasons array<string>, entity string"
-    ).select("entity", "record_id", "extracted_at", "reasons")
+    ddl = "record_id string, extracted_at timestamp, reasons array<string>, entity string"
+    return spark.read.schema(ddl).parquet(path).select("entity", "record_id", "extracted_at", "reasons")
 

@@ -24,8 +24,8 @@ from quire.plans import clickstream as K
 from quire.plans import history as H
 from quire.plans import models as ML
 from quire.plans import sales as S
-from quire.plans.features import FEATURE_DDL, build_customer_features
-from quire.plans.lake import feature_snapshot_backfill
+from quire.plans.features import build_customer_features
+from quire.plans.lake import feature_snapshot_backfill, snapshot_table
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop, valid_orders
 from quire.session import new_work_dir, use_job_settings
 
@@ -405,9 +405,9 @@ def model_dir(spark: SparkSession) -> str:
 def train_churn(spark: SparkSession, source_dir: str, model_path: str) -> DataFrame:
     """Train on the snapshot as the lake stood on 2024-07-01; label: no order in the next 90 days."""
     use_job_settings(spark)
-    path = new_work_dir(spark, "training-snapshot")
-    feature_snapshot_backfill(spark, source_dir, path, [TRAINING_CUTOFF], DEFAULT_RUN_TIME)
-    features = spark.read.schema(FEATURE_DDL).parquet(path)
+    table = snapshot_table(new_work_dir(spark, "training-snapshot"))
+    feature_snapshot_backfill(spark, source_dir, table, [TRAINING_CUTOFF], DEFAULT_RUN_TIME)
+    features = table.read(spark)
     labelled = ML.future_order_label(features, valid_orders(Shop(spark, source_dir).curated("orders")), TRAINING_CUTOFF)
     _, report = ML.train_churn_model(labelled, model_path)
     return report

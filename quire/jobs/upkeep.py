@@ -13,8 +13,9 @@ from quire.plans import lake as L
 from quire.plans import upkeep as U
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop
 from quire.session import new_work_dir, use_job_settings
-from quire.sources.extracts import read_access_log, read_extract, table_path
+from quire.sources.extracts import ACCESS_LOG_DDL, read_access_log, read_extract, table_path
 from quire.sources.layers import curated_overwrite_sink, scan_raw
+from quire.sources.tables import StoredTable
 
 EXPORT_RUN_TIME = datetime(2025, 3, 1, 3, 0, tzinfo=timezone.utc)
 COMPACT_BEFORE = date(2025, 1, 1)
@@ -48,9 +49,9 @@ def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
         L.raw_ingest(spark, source_dir, lake, name)
         L.curate_stored(spark, lake, name, DEFAULT_RUN_TIME)
     L.features_stored(spark, lake, DEFAULT_RUN_TIME.date(), DEFAULT_RUN_TIME)
-    log_path = f"{lake}/access_log"
-    read_access_log(spark, source_dir).write.parquet(log_path)
-    return U.erase_customers(spark, lake, log_path, read_extract(spark, source_dir, "customers"))
+    log = StoredTable(f"{lake}/access_log", ACCESS_LOG_DDL)
+    log.append(read_access_log(spark, source_dir))
+    return U.erase_customers(spark, lake, log, read_extract(spark, source_dir, "customers"))
 
 
 def raw_layer_file_compaction(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,65 +9,68 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.entities import ENTITIES, entity
+from quire.entities import entity, raw_ddl
 from quire.operators.gates import apply_rules, cast_to_entity, curate, curation_rules, land, raw_gate
 from quire.operators.versions import latest_version, versions_as_of
 from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL, build_customer_features
+from quire.session import new_work_dir
 from quire.sources.extracts import read_extract
 from quire.sources.layers import (
     curated_overwrite_sink,
+    curated_table,
     layer_path,
-    layer_scan,
-    scan_or_empty,
     raw_append_sink,
+    raw_table,
     scan_curated,
     scan_raw,
     snapshot_sink,
 )
+from quire.sources.tables import StoredTable
 
 ENTITY_ORDER = ("books", "customers", "orders", "order_items")
 
 
-def raw_ingest(spark: SparkSession, source_dir: str, lake: str, entity_name: str) -> str:
+def raw_ingest(spark: SparkSession, source_dir: str, lake: str, entity_name: str) -> None:
     """Land one entity's extract and append it to the raw layer."""
     landed = land(read_extract(spark, source_dir, entity_name), entity_name)
-    return raw_append_sink(landed, lake, entity_name)
+    raw_append_sink(landed, lake, entity_name)
 
 
-def ingest_table(rows: DataFrame, lake: str, entity_name: str, run_time: datetime) -> str:
+def ingest_table(rows: DataFrame, lake: str, entity_name: str, run_time: datetime) -> None:
     """Land rows from any tabular source, text columns included, as one run at ``run_time``."""
-    return raw_append_sink(land(rows, entity_name, run_time), lake, entity_name)
+    raw_append_sink(land(rows, entity_name, run_time), lake, entity_name)
 
 
-def curate_stored(spark: SparkSession, lake: str, entity_name: str, run_time: datetime) -> str:
+def curate_stored(spark: SparkSession, lake: str, entity_name: str, run_time: datetime) -> None:
     """Rebuild one curated table from the entity's whole raw history."""
     curated = curate(scan_raw(spark, lake, entity_name), entity_name, run_time)
-    return curated_overwrite_sink(curated, lake, entity_name)
+    curated_overwrite_sink(curated, lake, entity_name)
 
 
-def snapshot_path(lake: str) -> str:
-    return layer_path(lake, "features", "customer_features")
+def snapshot_table(lake: str) -> StoredTable:
+    """The customer feature snapshots of a lake."""
+    return StoredTable(layer_path(lake, "features", "customer_features"), FEATURE_DDL, "snapshot_date")
 
 
 def features_stored(
     spark: SparkSession, lake: str, snapshot: date, run_time: datetime, churn_window_days: int = 60
-) -> str:
+) -> None:
     """Compute the snapshot from the stored curated tables and replace its partition."""
     cur = {name: scan_curated(spark, lake, name) for name in ENTITY_ORDER}
     features = build_customer_features(
         cur["customers"], cur["orders"], cur["order_items"], cur["books"],
         snapshot, run_time, churn_window_days,
     )
-    return snapshot_sink(features, snapshot_path(lake))
+    snapshot_sink(features, snapshot_table(lake))
 
 
 def read_snapshots(spark: SparkSession, lake: str) -> DataFrame:
-    return layer_scan(spark, snapshot_path(lake), FEATURE_DDL).select(*FEATURE_COLUMNS)
+    return snapshot_table(lake).read(spark).select(*FEATURE_COLUMNS)
 
 
 def nightly_lake_refresh(
@@ -153,8 +156,20 @@ def curated_layer_refresh(spark: SparkSession, lake: str, run_time: datetime) ->
 
 # ---------------------------------------------------------------- incremental landing
 
-def _nights(df: DataFrame) -> DataFrame:
-    return df.select(F.to_date("extracted_at").alias("night")).distinct()
+def _pending(extract: DataFrame, up_to: date | None, done: Iterable[str]) -> tuple[DataFrame, list[str]]:
+    """Rows of the extract nights up to a date that aren't done, and these nights as text."""
+    if up_to is not None:
+        extract = extract.filter(F.col("extracted_at") < F.lit(up_to + timedelta(days=1)).cast("timestamp"))
+    night = F.to_date("extracted_at")
+    # one value per calendar day: a bounded list, safe to hold on the driver
+    nights = sorted({row.night for row in extract.select(night.alias("night")).distinct().collect()} - {None})
+    new = [day for day in nights if day.isoformat() not in set(done)]
+    if not new:
+        return extract.limit(0), []
+    # the plain range reaches the file scan
+    start, end = (F.lit(day).cast("timestamp") for day in (new[0], new[-1] + timedelta(days=1)))
+    rows = extract.filter((F.col("extracted_at") >= start) & (F.col("extracted_at") < end) & night.isin(new))
+    return rows, [day.isoformat() for day in new]
 
 
 def raw_incremental_ingest(
@@ -162,35 +177,15 @@ def raw_incremental_ingest(
 ) -> None:
     """Land only extract nights not landed before, for all four entities.
 
-    A ledger table (``<lake>/_ledger/raw_nights``) records the landed nights
-    per entity. New nights are written with dynamic partition overwrite of
-    their ``ingestion_date`` partitions (a night is exactly one partition), so
-    a run stopped after its data write but before its ledger write lands the
-    same night again on restart without duplicating it.
+    Each raw table's notes list the nights that were landed in this way. They change
+    together with the rows, so a run stopped anywhere lands a night wholly or not at all.
     """
-    ledger_path = f"{lake.rstrip('/')}/_ledger/raw_nights"
-    ledger = scan_or_empty(spark, ledger_path, "entity string, night date")
     for name in ENTITY_ORDER:
-        extract = read_extract(spark, source_dir, name)
-        if up_to is not None:
-            extract = extract.filter(F.to_date("extracted_at") <= F.lit(up_to))
-        done = ledger.filter(F.col("entity") == name).select("night")
-        # One value per calendar day: a bounded list, safe to hold on the driver.
-        new_nights = [r.night for r in _nights(extract).join(done, "night", "left_anti").collect()]
-        if not new_nights:
-            continue
-        landed = land(extract.filter(F.to_date("extracted_at").isin(new_nights)), name)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            landed.repartitionByRange(parts, "ingestion_date", entity(name).key[0])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date")
-            .parquet(layer_path(lake, "raw", name))
-        )
-        spark.createDataFrame([(name, n) for n in new_nights], "entity string, night date").write.mode(
-            "append"
-        ).parquet(ledger_path)
+        version = raw_table(lake, name).current(spark)
+        done = version.notes.get("nights", [])
+        rows, nights = _pending(read_extract(spark, source_dir, name), up_to, done)
+        if nights:
+            raw_append_sink(land(rows, name), lake, name, version, nights=[*done, *nights])
 
 
 def raw_night_counts(spark: SparkSession, lake: str) -> DataFrame:
@@ -208,74 +203,54 @@ def raw_night_counts(spark: SparkSession, lake: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental curation
 
-MERGE_STATE_COLUMNS = [c for c, _ in ENTITIES["orders"].columns] + [
-    "source_table", "ingestion_timestamp", "ingestion_date",
-]
+#: Orders are spread over so many buckets by id; a merge rewrites those that it touches.
+MERGE_BUCKETS = 256
+
+
+def withheld_orders(lake: str) -> StoredTable:
+    """Newest versions of orders that fail the rules, kept so that no older version comes back."""
+    return StoredTable(layer_path(lake, "withheld", "orders"), raw_ddl(entity("orders")), "bucket")
 
 
 def curated_orders_merge(
-    spark: SparkSession, source_dir: str, lake: str, up_to: date | None = None
-) -> str:
+    spark: SparkSession, source_dir: str, lake: str, run_time: datetime, up_to: date | None = None
+) -> None:
     """Merge the extract nights not yet merged into the stored curated orders.
 
-    The stored state keeps the newest raw version of every order, passing or
-    not, so a newer failing version removes the order and a late older version
-    cannot bring it back. Merging is ``max`` over versions, hence idempotent and
-    order-free: several pending nights merge in one pass, and re-merging a
-    night changes nothing. Each run writes a new state version and then records
-    it, with its nights, in the ledger; a run stopped before that record leaves
-    the previous state current.
+    Curated and withheld orders together hold the newest version of every order. Merging
+    is ``max`` over versions, hence idempotent and order-free: several pending nights merge
+    in one pass, and re-merging a night changes nothing. Only buckets with orders of these
+    nights are read and written. The merged nights are noted with the curated table, which
+    changes last: a run stopped before that is repeated. A table that a full rebuild
+    replaced has no such notes and is merged anew from all nights.
     """
-    root = f"{lake.rstrip('/')}/curated_merge/orders"
-    ledger_path = f"{root}/_ledger"
-    ledger = scan_or_empty(spark, ledger_path, "version bigint, night date")
-    last = ledger.agg(F.max("version")).first()[0]
-    spec = entity("orders")
-    extract = read_extract(spark, source_dir, "orders")
-    if up_to is not None:
-        extract = extract.filter(F.to_date("extracted_at") <= F.lit(up_to))
-    new_nights = _nights(extract).join(ledger.select("night"), "night", "left_anti")
-    if new_nights.isEmpty():
-        return f"{root}/v{last}"
-    todo = extract.join(
-        F.broadcast(new_nights), F.to_date(extract["extracted_at"]) == new_nights["night"], "left_semi"
-    )
-    incoming = land(todo, "orders").withColumn("passes", F.lit(None).cast("boolean"))
-    state_ddl = ", ".join(f"{c} {t}" for c, t in spec.columns) + (
-        ", source_table string, ingestion_timestamp timestamp, ingestion_date date, passes boolean"
-    )
-    held = (
-        layer_scan(spark, f"{root}/v{last}", state_ddl)
-        if last is not None
-        else spark.createDataFrame([], state_ddl)
-    )
-    merged = latest_version(
-        held.unionByName(incoming), spec.key, ["updated_at", "ingestion_timestamp"]
-    )
-    version = 0 if last is None else last + 1
-    merged.withColumn("passes", curation_rules(spec)).write.mode("overwrite").parquet(f"{root}/v{version}")
-    new_nights.select(F.lit(version).cast("bigint").alias("version"), "night").write.mode("append").parquet(
-        ledger_path
-    )
-    return f"{root}/v{version}"
-
-
-def read_merged_orders(spark: SparkSession, state_path: str, run_time: datetime) -> DataFrame:
-    spec = entity("orders")
-    state_ddl = ", ".join(f"{c} {t}" for c, t in spec.columns) + (
-        ", source_table string, ingestion_timestamp timestamp, ingestion_date date, passes boolean"
-    )
-    run_ts = F.lit(run_time).cast("timestamp")
-    return (
-        layer_scan(spark, state_path, state_ddl)
-        .filter("passes")
-        .select(
-            *MERGE_STATE_COLUMNS,
-            F.lit("orders").alias("curated_entity"),
-            run_ts.alias("curated_timestamp"),
-            F.to_date(run_ts).alias("curated_date"),
-        )
+    spec, withheld = entity("orders"), withheld_orders(lake)
+    curated = curated_table(lake, "orders", "bucket")
+    version = curated.current(spark)
+    done = version.notes.get("nights")
+    rows, nights = _pending(read_extract(spark, source_dir, "orders"), up_to, done or [])
+    if not nights:
+        return
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(MERGE_BUCKETS)).alias("bucket")
+    incoming = land(rows, "orders")
+    touched = [row.bucket for row in incoming.select(bucket).distinct().collect()]
+    versions = incoming
+    if done is not None:
+        for table in (curated, withheld):
+            versions = versions.unionByName(table.read(spark, touched).select(incoming.columns))
+    work = new_work_dir(spark, "merge")
+    latest_version(versions, spec.key, ["updated_at", "ingestion_timestamp"]).write.parquet(work)
+    newest = spark.read.schema(withheld.ddl).parquet(work)
+    failing, passing = (
+        part.select("*", bucket).hint("rebalance", "bucket")
+        for part in (newest.filter(~curation_rules(spec)), apply_rules(newest, "orders", run_time))
     )
+    if done is None:
+        withheld.replace(failing)
+        curated.replace(passing, version, nights=nights)
+    else:
+        withheld.replace_parts(failing, touched)
+        curated.replace_parts(passing, touched, version, nights=[*done, *nights])
 
 
 # ---------------------------------------------------------------- backfill
@@ -291,11 +266,11 @@ def month_starts(first: date, last: date) -> list[date]:
 def feature_snapshot_backfill(
     spark: SparkSession,
     source_dir: str,
-    path: str,
+    table: StoredTable,
     snapshots: Iterable[date],
     run_time: datetime,
     churn_window_days: int = 60,
-) -> str:
+) -> None:
     """Rebuild snapshots as the lake stood on each date.
 
     For snapshot S only rows extracted before S 00:00 UTC count; they pass the raw
@@ -314,7 +289,7 @@ def feature_snapshot_backfill(
         curated("customers"), curated("orders"), curated("order_items"), curated("books", "description"),
         None, run_time, churn_window_days,
     )
-    return snapshot_sink(features.hint("rebalance", "snapshot_date"), path)
+    snapshot_sink(features.hint("rebalance", "snapshot_date"), table)
 
 
 __all__ = [

@@ -1,7 +1,7 @@
-"""Jobs that change stored tables in place: hard deletes, erasure and file compaction.
+"""Jobs that change stored tables: hard deletes, erasure and file compaction.
 
-Each writes what it will store to a new folder first and records the change before it
-touches the table, so that a run stopped halfway can be repeated.
+Each table changes as a whole or not at all, and jobs over several tables change them in an
+order in which a run stopped halfway can be repeated.
 """
 
 from __future__ import annotations
@@ -11,24 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.entities import ENTITIES, curated_ddl, entity, raw_ddl
+from quire.entities import ENTITIES
 from quire.functions.text import clean_email
-from quire.plans.features import FEATURE_DDL
-from quire.plans.lake import snapshot_path
+from quire.plans.lake import snapshot_table
 from quire.session import new_work_dir
-from quire.sources.extracts import ACCESS_LOG_DDL
-from quire.sources.layers import layer_path, layer_scan, scan_curated, scan_or_empty
+from quire.sources.layers import curated_table, layer_path, raw_table, scan_curated
+from quire.sources.tables import StoredTable, Version
 
 TARGET_FILE_BYTES = 128 << 20
 
 
-def _replace(rows: DataFrame, path: str, ddl: str, partition: str | None = None) -> None:
-    """Replace a stored table by rows derived from it, through a copy in a new folder."""
-    spark = rows.sparkSession
-    copy = new_work_dir(spark, "replacement")
-    rows.write.parquet(copy)
-    writer = layer_scan(spark, copy, ddl).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(partition) if partition else writer).parquet(path)
+def _remove(table: StoredTable, named: DataFrame, key: str) -> None:
+    """Take the rows whose key is among those named out of a table."""
+    spark = named.sparkSession
+    version = table.current(spark)
+    table.replace(table.read(spark, version=version).join(named, key, "left_anti"), version)
 
 
 # ---------------------------------------------------------------- hard deletes
@@ -49,8 +46,7 @@ def propagate_hard_deletes(spark: SparkSession, lake: str, exported: DataFrame)
     receipt.write.parquet(path)
     removed = spark.read.parquet(path)
     for name in ("order_items", "orders"):
-        kept = scan_curated(spark, lake, name).join(removed, "order_id", "left_anti")
-        _replace(kept, layer_path(lake, "curated", name), curated_ddl(entity(name)), "curated_date")
+        _remove(curated_table(lake, name), removed, "order_id")
     return removed
 
 
@@ -72,44 +68,51 @@ def _naming_words(log: DataFrame, emails: DataFrame) -> DataFrame:
     return words.join(emails, "email", "left_semi")
 
 
-def erase_customers(spark: SparkSession, lake: str, log_path: str, customers: DataFrame) -> DataFrame:
+def erasure_receipts(lake: str) -> StoredTable:
+    """Which customers were erased, so that a repeated run reports nobody twice."""
+    return StoredTable(layer_path(lake, "receipts", "erasure"), "customer_id string, customer_rows bigint, log_lines bigint")
+
+
+def erase_customers(spark: SparkSession, lake: str, log: StoredTable, customers: DataFrame) -> DataFrame:
     """Erase deleted customers' personal data from the lake and the stored log; one receipt row each.
 
     ``customers`` are all extracted versions. Raw, curated and feature rows of these
-    customers go; in the log their e-mail addresses become ``-``. The log is cleaned
-    first and raw customers last, since they tell whom to erase.
+    customers go; in the log their e-mail addresses become ``-``. Customers with a receipt
+    from an earlier run are left out, unless the raw layer holds rows of theirs again.
+    Receipts are stored last, so a stopped run is repeated for all its customers.
+
+    Files of the tables' former versions still hold the data until the storage's retention
+    rule removes them; ``StoredTable.superseded`` lists them.
     """
-    erased = erased_customers(customers)
+    receipts, raw = erasure_receipts(lake), raw_table(lake, "customers")
+    settled = receipts.read(spark).join(raw.read(spark), "customer_id", "left_anti")
+    erased = erased_customers(customers).join(settled, "customer_id", "left_anti")
     addresses = (
         customers.join(erased, "customer_id", "left_semi")
         .select("customer_id", clean_email("email").alias("email"))
         .filter("email != ''")
         .distinct()
     )
-    log = spark.read.schema(ACCESS_LOG_DDL).parquet(log_path)
+    version = log.current(spark)
+    lines = log.read(spark, version=version)
     work = new_work_dir(spark, "erasure")
-    _naming_words(log, addresses).write.parquet(f"{work}/words")
+    _naming_words(lines, addresses).write.parquet(f"{work}/words")
     words = spark.read.schema("seq_no bigint, email string").parquet(f"{work}/words")
-    lines = words.join(addresses, "email").groupBy("customer_id").agg(F.count_distinct("seq_no").alias("log_lines"))
-    receipt = erased.join(lines, "customer_id", "left").withColumn("log_lines", F.coalesce("log_lines", F.lit(0)))
-    receipt.write.parquet(f"{work}/receipt")
-    receipt = spark.read.parquet(f"{work}/receipt")
+    named = words.join(addresses, "email").groupBy("customer_id").agg(F.count_distinct("seq_no").alias("log_lines"))
+    erased.join(named, "customer_id", "left").na.fill(0, ["log_lines"]).write.parquet(f"{work}/receipt")
+    receipt = spark.read.schema(receipts.ddl).parquet(f"{work}/receipt")
+    if receipt.isEmpty():
+        return receipt
 
-    named = words.groupBy("seq_no").agg(F.collect_set("email").alias("_emails"))
+    found = words.groupBy("seq_no").agg(F.collect_set("email").alias("_emails"))
     masked = F.transform(
         F.split("line", " ", -1), lambda word: F.when(F.array_contains("_emails", F.lower(word)), "-").otherwise(word)
     )
     line = F.when(F.col("_emails").isNull(), F.col("line")).otherwise(F.array_join(masked, " "))
-    cleaned = log.join(named, "seq_no", "left").withColumn("line", line).drop("_emails")
-    _replace(cleaned, log_path, ACCESS_LOG_DDL)
-
-    spec = entity("customers")
-    for path, ddl, partition in (
-        (snapshot_path(lake), FEATURE_DDL, "snapshot_date"),
-        (layer_path(lake, "curated", spec.name), curated_ddl(spec), "curated_date"),
-        (layer_path(lake, "raw", spec.name), raw_ddl(spec), "ingestion_date"),
-    ):
-        _replace(layer_scan(spark, path, ddl).join(receipt, "customer_id", "left_anti"), path, ddl, partition)
+    log.replace(lines.join(found, "seq_no", "left").withColumn("line", line).drop("_emails"), version)
+    for table in (snapshot_table(lake), curated_table(lake, "customers"), raw):
+        _remove(table, receipt, "customer_id")
+    receipts.append(receipt)
     return receipt
 
 
@@ -131,64 +134,49 @@ def _partition_files(raw: DataFrame, before: date) -> DataFrame:
     )
 
 
-def _finish_merges(spark: SparkSession, lake: str, ledger: str) -> None:
-    """Put merged partitions in place that an earlier run had checked but not finished."""
-    states = scan_or_empty(spark, ledger, "entity string, merged string, finished boolean")
-    open_merges = states.groupBy("entity", "merged").agg(F.max("finished").alias("finished")).filter("not finished")
-    for merge in open_merges.collect():  # at most one per entity
-        (
-            layer_scan(spark, merge.merged, raw_ddl(entity(merge.entity)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date")
-            .parquet(layer_path(lake, "raw", merge.entity))
-        )
-        spark.createDataFrame([(merge.entity, merge.merged, True)], states.schema).write.mode("append").parquet(ledger)
-
-
 def compact_raw(spark: SparkSession, lake: str, before: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files of raw partitions dated before ``before``; files and rows per partition.
 
     A partition gets one file per ``target_bytes``, and is left alone if it has no more
     than that. Merged rows are written apart and compared with the stored ones by count
-    and checksum; only then does the ledger release them to replace the old files. A run
-    stopped after that is finished by the next.
+    and checksum; only then do they take the old files' place. If rows are landed meanwhile,
+    the merge is given up and the table stays as it is.
     """
-    ledger = f"{lake.rstrip('/')}/_ledger/compaction"
-    _finish_merges(spark, lake, ledger)
-    reports = []
+    columns = "entity string, ingestion_date date, rows bigint, files_before bigint, files_after bigint"
+    result = spark.createDataFrame([], columns)
     for name in ENTITIES:
-        ddl, path = raw_ddl(entity(name)), layer_path(lake, "raw", name)
-        report = new_work_dir(spark, f"compaction-{name}")
+        table, report = raw_table(lake, name), new_work_dir(spark, f"compaction-{name}")
+        version = table.current(spark)
+        if not version.live:
+            continue
         wanted = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))
-        _partition_files(layer_scan(spark, path, ddl), before).withColumn("wanted", wanted).write.parquet(f"{report}/before")
-        stored = spark.read.parquet(f"{report}/before")
-        todo = stored.filter("files > wanted")  # one row per night
-        if not todo.isEmpty():
-            merged = f"{report}/merged"
-            rows = layer_scan(spark, path, ddl)
-            part = F.pmod(F.xxhash64(*rows.columns), "wanted")
-            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            (
-                rows.join(F.broadcast(todo.select("ingestion_date", "wanted")), "ingestion_date")
-                .repartition(tasks, "ingestion_date", part)
-                .drop("wanted")
-                .write.partitionBy("ingestion_date")
-                .parquet(merged)
-            )
-            same = ["ingestion_date", "rows", "checksum"]
-            if not todo.select(same).exceptAll(_partition_files(layer_scan(spark, merged, ddl), before).select(same)).isEmpty():
-                raise RuntimeError(f"merged files of raw {name} differ from the stored rows")
-            state = spark.createDataFrame([(name, merged, False)], "entity string, merged string, finished boolean")
-            state.write.mode("append").parquet(ledger)
-            _finish_merges(spark, lake, ledger)
-        after = _partition_files(layer_scan(spark, path, ddl), before).select("ingestion_date", F.col("files").alias("files_after"))
-        reports.append(
-            stored.join(after, "ingestion_date").select(
-                F.lit(name).alias("entity"), "ingestion_date", "rows", F.col("files").alias("files_before"), "files_after"
-            )
+        _partition_files(table.read(spark, version=version), before).withColumn("wanted", wanted).write.parquet(report)
+        stored = spark.read.parquet(report)
+        todo = stored.filter("files > wanted")
+        nights = [row.ingestion_date for row in todo.select("ingestion_date").collect()]
+        if nights:
+            _merge_files(table, version, todo, nights)
+        after = _partition_files(table.read(spark), before).select("ingestion_date", F.col("files").alias("files_after"))
+        result = result.union(
+            stored.join(after, "ingestion_date").select(F.lit(name), "ingestion_date", "rows", "files", "files_after")
         )
-    result = reports[0]
-    for report in reports[1:]:
-        result = result.unionByName(report)
     return result
+
+
+def _merge_files(table: StoredTable, version: Version, todo: DataFrame, nights: list[date]) -> None:
+    """Write the partitions of ``todo`` anew, each with as many files as ``wanted``."""
+    spark, same = todo.sparkSession, ["ingestion_date", "rows", "checksum"]
+    rows = table.read(spark, nights, version)
+    part = F.pmod(F.xxhash64(*rows.columns), "wanted")
+    merged = (
+        rows.join(F.broadcast(todo.select("ingestion_date", "wanted")), "ingestion_date")  # one row per night
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ingestion_date", part)
+        .drop("wanted")
+    )
+
+    def check(written: DataFrame) -> None:
+        found = _partition_files(written, date.max).select(same)
+        if not todo.select(same).exceptAll(found).isEmpty():
+            raise RuntimeError(f"merged files of {table.path} differ from the stored rows")
+
+    table.replace_parts(merged, since=version, check=check)

@@ -1,13 +1,11 @@
-"""Stored lake layers: scans and the three sinks.
-
-Layout: ``<base>/<layer>/<entity>/<partition column>=<value>/part-*.parquet``.
+"""Layers of the stored lake, one versioned table per entity and layer.
 
 * raw layer: append-only, partitioned by ``ingestion_date``; a re-run appends
   the same rows again.
-* curated layer: replaced whole on every run (static overwrite), partitioned by
-  ``curated_date``, so no older curated date survives.
+* curated layer: replaced whole on every run, partitioned by ``curated_date``,
+  so no older curated date survives.
 * feature snapshots: partitioned by ``snapshot_date``; a run replaces only the
-  partitions it writes (dynamic overwrite) and keeps the other snapshots.
+  dates that it writes and keeps the other snapshots.
 """
 
 from __future__ import annotations
@@ -16,25 +14,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.entities import curated_ddl, entity, raw_ddl
+from quire.sources.tables import StoredTable, Version
 
 
 def layer_path(base: str, layer: str, name: str) -> str:
     return f"{base.rstrip('/')}/{layer}/{name}"
 
 
-def layer_scan(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read all partitions of a stored table with its declared schema.
+def raw_table(base: str, entity_name: str) -> StoredTable:
+    spec = entity(entity_name)
+    return StoredTable(layer_path(base, "raw", spec.name), raw_ddl(spec), "ingestion_date")
 
-    Passing the schema keeps partition columns typed and lets an empty table
-    (or one with no partitions yet) be read back.
-    """
-    return spark.read.schema(ddl).parquet(path)
+
+def curated_table(base: str, entity_name: str, partition: str = "curated_date") -> StoredTable:
+    spec = entity(entity_name)
+    return StoredTable(layer_path(base, "curated", spec.name), curated_ddl(spec), partition)
 
 
 def scan_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Like ``layer_scan``, but a table not created yet reads as empty."""
+    """A plain Parquet folder with its declared schema; one not created yet reads as empty."""
     try:
-        return layer_scan(spark, path, ddl)
+        return spark.read.schema(ddl).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc.getCondition() or exc):
             raise
@@ -42,16 +42,16 @@ def scan_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def scan_raw(spark: SparkSession, base: str, entity_name: str) -> DataFrame:
-    spec = entity(entity_name)
-    return layer_scan(spark, layer_path(base, "raw", spec.name), raw_ddl(spec))
+    return raw_table(base, entity_name).read(spark)
 
 
 def scan_curated(spark: SparkSession, base: str, entity_name: str) -> DataFrame:
-    spec = entity(entity_name)
-    return layer_scan(spark, layer_path(base, "curated", spec.name), curated_ddl(spec))
+    return curated_table(base, entity_name).read(spark)
 
 
-def raw_append_sink(df: DataFrame, base: str, entity_name: str, max_records_per_file: int = 5_000_000) -> str:
+def raw_append_sink(
+    df: DataFrame, base: str, entity_name: str, since: Version | None = None, **notes: object
+) -> None:
     """Append a landed batch to the raw table, partitioned by ``ingestion_date``.
 
     Rows are range-clustered on (ingestion_date, key) first: a batch spanning
@@ -59,42 +59,20 @@ def raw_append_sink(df: DataFrame, base: str, entity_name: str, max_records_per_
     night in every input split, and a single huge night is still spread over
     many tasks by key.
     """
-    spec = entity(entity_name)
-    path = layer_path(base, "raw", spec.name)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(parts, "ingestion_date", spec.key[0])
-        .write.mode("append")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("ingestion_date")
-        .parquet(path)
-    )
-    return path
+    clustered = df.repartitionByRange(parts, "ingestion_date", entity(entity_name).key[0])
+    raw_table(base, entity_name).append(clustered, since, **notes)
 
 
-def curated_overwrite_sink(df: DataFrame, base: str, entity_name: str) -> str:
+def curated_overwrite_sink(df: DataFrame, base: str, entity_name: str) -> None:
     """Replace the whole curated table, partitioned by ``curated_date``."""
-    spec = entity(entity_name)
-    path = layer_path(base, "curated", spec.name)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("curated_date")
-        .parquet(path)
-    )
-    return path
+    curated_table(base, entity_name).replace(df)
 
 
-def snapshot_sink(df: DataFrame, path: str, replace_all: bool = False) -> str:
+def snapshot_sink(df: DataFrame, table: StoredTable, replace_all: bool = False) -> None:
     """Write feature snapshots by ``snapshot_date``.
 
     By default only the dates present in ``df`` are replaced; ``replace_all``
     drops every earlier snapshot instead.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    return path
+    (table.replace if replace_all else table.replace_parts)(df)

@@ -13,14 +13,15 @@ from quire.operators.gates import land
 from quire.plans import lake as L
 from quire.plans import upkeep as U
 from quire.plans.discovery import abandoned_carts, book_recommendations, catalog_search
-from quire.plans.features import FEATURE_COLUMNS, FEATURE_DDL, build_customer_features
+from quire.plans.features import FEATURE_COLUMNS, build_customer_features
 from quire.plans.imports import import_orders
 from quire.plans.models import MODEL_FEATURES
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop
 from quire.plans.trends import expected_spend, feature_drift, spend_after
 from quire.session import new_work_dir
-from quire.sources.extracts import read_extract
+from quire.sources.extracts import ACCESS_LOG_DDL, read_extract
 from quire.sources.layers import curated_overwrite_sink, scan_curated, scan_raw
+from quire.sources.tables import StoredTable
 from tests.compare import rows_of
 
 UTC = timezone.utc
@@ -30,8 +31,9 @@ NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backfill_equals_each_date_built_alone(spark, data_dir, scale):
     folder, dates = str(data_dir / scale), [date(2023, 9, 1), date(2024, 3, 1), date(2025, 1, 1)]
-    path = L.feature_snapshot_backfill(spark, folder, new_work_dir(spark, "test"), dates, DEFAULT_RUN_TIME)
-    stored = spark.read.schema(FEATURE_DDL).parquet(path)
+    table = L.snapshot_table(new_work_dir(spark, "test"))
+    L.feature_snapshot_backfill(spark, folder, table, dates, DEFAULT_RUN_TIME)
+    stored = table.read(spark)
     for day in dates:
         shop = Shop(spark, folder, extracted_before=datetime(day.year, day.month, day.day, tzinfo=UTC))
         tables = [shop.curated(name) for name in ("customers", "orders", "order_items", "books")]
@@ -192,13 +194,18 @@ def test_erasure_clears_tables_and_log(spark, data_dir):
     gone = {**row, "email": " Gone@Example.com ", "deleted_at": NOON, "updated_at": datetime(2030, 1, 1, tzinfo=UTC)}
     customers = extract.filter("deleted_at is null").unionByName(spark.createDataFrame([gone], extract.schema))
     lines = ["1 - GONE@example.com  [x]", "gone@example.com", "not-gone@example.com gone@example.com.", ""]
-    log = spark.createDataFrame([(i, "f", NOON, line) for i, line in enumerate(lines)], "seq_no long, log_file string, arrival_time timestamp, line string")
-    log.write.parquet(f"{lake}/log")
-    receipt = U.erase_customers(spark, lake, f"{lake}/log", customers).collect()
+    log = StoredTable(f"{lake}/log", ACCESS_LOG_DDL)
+    log.append(spark.createDataFrame([(i, "f", NOON, line) for i, line in enumerate(lines)], ACCESS_LOG_DDL))
+    receipt = U.erase_customers(spark, lake, log, customers).collect()
     assert [(r.customer_id, r.log_lines) for r in receipt] == [(row["customer_id"], 2)]
-    cleaned = spark.read.parquet(f"{lake}/log").orderBy("seq_no").collect()
+    cleaned = log.read(spark).orderBy("seq_no").collect()
     assert [r.line for r in cleaned] == ["1 - -  [x]", "-", lines[2], ""]
-    assert scan_raw(spark, lake, "customers").filter(f"customer_id = '{row['customer_id']}'").isEmpty()
+    own_rows = f"customer_id = '{row['customer_id']}'"
+    assert scan_raw(spark, lake, "customers").filter(own_rows).isEmpty()
+    assert U.erase_customers(spark, lake, log, customers).collect() == []
+    L.raw_ingest(spark, folder, lake, "customers")  # the raw layer is filled again
+    assert [r.customer_id for r in U.erase_customers(spark, lake, log, customers).collect()] == [row["customer_id"]]
+    assert scan_raw(spark, lake, "customers").filter(own_rows).isEmpty()
 
 
 def test_import_adds_each_new_order_once(spark):
