@@ -64,11 +64,11 @@ def parse_access_log(log: DataFrame, keep: tuple[str, ...] = ("seq_no",)) -> Dat
     )
 
 
-def flag_malformed(log: DataFrame, keep: tuple[str, ...], day: str | None = None) -> DataFrame:
-    """The kept columns and ``line`` plus ``is_malformed``, and the event day if a name for it is given."""
+def flag_malformed(log: DataFrame, keep: tuple[str, ...], minute: str | None = None) -> DataFrame:
+    """The kept columns and ``line`` plus ``is_malformed``, and the event's minute if a name for it is given."""
     staged = _staged_parse(log, keep)
-    days = [F.when(F.col("_ok"), F.to_date("_event_time")).alias(day)] if day else []
-    return staged.select(*keep, "line", (~F.col("_ok")).alias("is_malformed"), *days)
+    times = [F.when(F.col("_ok"), F.date_trunc("minute", "_event_time")).alias(minute)] if minute else []
+    return staged.select(*keep, "line", (~F.col("_ok")).alias("is_malformed"), *times)
 
 
 def request_routes(parsed: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class ConcurrentChange(RuntimeError):
     """Another run changed the table since this one read it."""
 
 
-class _Folder:
+class Folder:
     """Small files and folder names in any storage that Spark reaches."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -84,7 +84,7 @@ class StoredTable:
     # ------------------------------------------------------------ reading
 
     def current(self, spark: SparkSession) -> Version:
-        versions = _Folder(spark, f"{self.path}/versions")
+        versions = Folder(spark, f"{self.path}/versions")
         names = [name for name in versions.names() if name.endswith(".json")]
         if not names:
             return Version()
@@ -111,12 +111,12 @@ class StoredTable:
         return f"{self.path}/data/run={run}"
 
     def _parts(self, spark: SparkSession, run: str, parts: list[str] | None) -> list[str]:
-        return [name for name in _Folder(spark, self._data(run)).names() if "=" in name] if parts is None else parts
+        return [name for name in Folder(spark, self._data(run)).names() if "=" in name] if parts is None else parts
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """Data folders, or partitions in them, that aren't part of the current version."""
         live, unused = self.current(spark).live, []
-        for name in _Folder(spark, f"{self.path}/data").names():
+        for name in Folder(spark, f"{self.path}/data").names():
             run = name.removeprefix("run=")
             if run not in live:
                 unused.append(self._data(run))
@@ -179,5 +179,5 @@ class StoredTable:
             check(self._scan(spark, {run: None}))
         kept = keep(before, run)
         after = {"live": kept | {run: None}, "notes": (before.notes if kept else {}) | notes}
-        if not _Folder(spark, f"{self.path}/versions").add(f"{before.number + 1:012}.json", json.dumps(after)):
+        if not Folder(spark, f"{self.path}/versions").add(f"{before.number + 1:012}.json", json.dumps(after)):
             raise ConcurrentChange(f"{self.path} was changed by another run")

@@ -6,16 +6,18 @@ so it can be stopped and restarted any number of times:
 
 * ``ingest`` copies every row, unchanged and exactly once, to a table.
 * ``dedup_into`` keeps the first delivery of each line, however late its copies
-  come; its state is the kept-lines table itself, of which a batch reads and
-  rewrites only the event days that it holds.
+  come; its state is the kept-lines table itself. A batch reads the digests of
+  the event days that it holds and adds the lines that are new.
 * ``minute_counts`` keeps per-minute request and user counts complete however
-  late a line arrives, by recounting the days the batch changed.
+  late a line arrives, by recounting the minutes the batch changed.
 * ``route_counts_closed`` emits per-minute route counts once a minute closes,
   dropping lines later than the allowed lateness.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quire.plans.clickstream import flag_malformed, parse_access_log, request_routes
 from quire.sources.extracts import ACCESS_LOG_DDL
 from quire.sources.layers import scan_or_empty
+from quire.sources.tables import Folder
 
 
 def log_stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
@@ -57,25 +60,17 @@ def ingest(stream: DataFrame, destination: str, checkpoint: str) -> StreamingQue
     )
 
 
-KEPT_DDL = "seq_no bigint, line string, day date, month date, batch_id bigint"
-KEPT_SCHEMA = "seq_no bigint, line string"
-MINUTES_DDL = "window_start timestamp, event_type string, requests bigint, users bigint, day date, month date, batch_id bigint"
-
-
-def _latest(stored: DataFrame) -> DataFrame:
-    """Each day as its last batch wrote it; rows without a day come from all batches."""
-    last = stored.filter("day is not null").groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    # One row per calendar day: small enough to broadcast for any age of the log.
-    dated = stored.join(F.broadcast(last), ["day", "batch_id"], "left_semi")
-    return dated.unionByName(stored.filter("day is null"))
+#: ``digest`` stands for the text; ``first`` is false if an earlier batch kept a later delivery of the line.
+KEPT_DDL = "seq_no bigint, line string, digest binary, minute timestamp, first boolean, month date, batch_id bigint"
+MINUTES_DDL = "window_start timestamp, event_type string, requests bigint, users bigint, month date, batch_id bigint"
 
 
-def _store(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Add a batch's days; folders are by month and batch, so a replay replaces its own output only."""
+def _store(rows: DataFrame, batch_id: int, path: str, time: str) -> None:
+    """Add a batch's rows; folders are by month and batch, so a replay replaces its own output only."""
     (
-        rows.withColumns({"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id).cast("bigint")})
+        rows.withColumns({"month": F.to_date(F.trunc(time, "month")), "batch_id": F.lit(batch_id).cast("bigint")})
         .hint("rebalance", "month")
-        .sortWithinPartitions("month", "day")
+        .sortWithinPartitions("month", time)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch_id")
@@ -83,29 +78,48 @@ def _store(rows: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def keep_first_deliveries(batch: DataFrame, batch_id: int, kept_path: str) -> DataFrame:
-    """Merge one micro-batch into the kept-lines table; return the days it changed.
+def _kept_in(spark: SparkSession, kept_path: str, days: list[date]) -> DataFrame:
+    """Kept lines of some days; folders of other months aren't even listed."""
+    wanted = {f"month={day.replace(day=1)}" for day in days}
+    folders = [f"{kept_path}/{name}" for name in sorted(wanted & set(Folder(spark, kept_path).names()))]
+    if not folders:
+        return spark.createDataFrame([], KEPT_DDL)
+    kept = spark.read.schema(KEPT_DDL).option("basePath", kept_path).parquet(*folders)
+    return kept.filter(F.to_date("minute").isin(days))
+
+
+def _first_only(kept: DataFrame) -> DataFrame:
+    """Leave out deliveries that a later batch found to be copies of an earlier one."""
+    earlier = kept.filter("not first").groupBy("digest").agg(F.min("seq_no").alias("_earliest"))
+    return kept.join(earlier, "digest", "left").filter("_earliest is null or seq_no = _earliest").drop("_earliest")
 
-    Copies of a well-formed line have the same text, hence the same event day. So
-    only the days that occur in the batch are read, folded to the smallest seq_no
-    per line and written anew under the batch's id. Nothing is overwritten but
-    the batch's own output when a restart replays it, and no state ever expires.
+
+def keep_first_deliveries(batch: DataFrame, batch_id: int, kept_path: str) -> list[date]:
+    """Add a micro-batch's new lines to the kept-lines table; return the event days that it holds.
+
+    Copies of a well-formed line have the same text, hence the same event day. So each line
+    is looked up among the digests of the batch's days. It is added if it isn't there, or if
+    only deliveries with a greater seq_no are. Nothing is rewritten but the batch's own
+    output when a restart replays it, and no state ever expires: the table grows with the
+    lines that it keeps, not with the number of batches.
     """
     spark = batch.sparkSession
-    parsed = flag_malformed(batch, ("seq_no",), day="day").persist()
+    parsed = flag_malformed(batch, ("seq_no",), minute="minute").persist()
     try:
-        days = [row.day for row in parsed.select("day").filter("day is not null").distinct().collect()]
-        months = sorted({day.replace(day=1) for day in days})
-        earlier = scan_or_empty(spark, kept_path, KEPT_DDL).filter(
-            F.col("month").isin(months) & F.col("day").isin(days) & (F.col("batch_id") < batch_id)
-        )
-        before = _latest(earlier)
-        dated = parsed.filter("day is not null").select("seq_no", "line", "day")
-        merged = before.select(dated.columns).unionByName(dated).groupBy("line", "day").agg(F.min("seq_no").alias("seq_no"))
-        _store(merged.unionByName(parsed.filter("day is null").select(merged.columns)), batch_id, kept_path)
+        day = F.to_date("minute")
+        days = [row.day for row in parsed.filter("minute is not null").select(day.alias("day")).distinct().collect()]
+        digest = F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest")
+        dated = parsed.filter("minute is not null").select("seq_no", "line", digest, "minute")
+        arrived = dated.groupBy("digest").agg(F.min(F.struct("seq_no", "line", "minute")).alias("own"))
+        held = _kept_in(spark, kept_path, days).filter(F.col("batch_id") < batch_id)
+        held = held.groupBy("digest").agg(F.min("seq_no").alias("held"))
+        new = arrived.join(held, "digest", "left").filter("held is null or own.seq_no < held")
+        new = new.select("own.seq_no", "own.line", "digest", "own.minute", F.col("held").isNull().alias("first"))
+        malformed = parsed.filter("minute is null").select("seq_no", "line", digest, "minute", F.lit(True).alias("first"))
+        _store(new.unionByName(malformed), batch_id, kept_path, "minute")
     finally:
         parsed.unpersist()
-    return scan_or_empty(spark, kept_path, KEPT_DDL).filter((F.col("batch_id") == batch_id) & F.col("day").isNotNull())
+    return days
 
 
 def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str) -> StreamingQuery:
@@ -123,17 +137,21 @@ def dedup_into(stream: DataFrame, kept_path: str, checkpoint: str) -> StreamingQ
 
 
 def read_kept(spark: SparkSession, kept_path: str) -> DataFrame:
-    return _latest(scan_or_empty(spark, kept_path, KEPT_DDL)).select("seq_no", "line")
+    kept = scan_or_empty(spark, kept_path, KEPT_DDL)
+    dated = _first_only(kept.filter("minute is not null")).select("seq_no", "line")
+    return dated.unionByName(kept.filter("minute is null").select("seq_no", "line"))
 
 
 def _minute_merger(kept_path: str, result_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = keep_first_deliveries(batch, batch_id, kept_path)
-        requests = parse_access_log(changed.select("seq_no", "line"))
+        days = keep_first_deliveries(batch, batch_id, kept_path)
+        kept = _kept_in(batch.sparkSession, kept_path, days).filter(F.col("batch_id") <= batch_id)
+        changed = kept.filter((F.col("batch_id") == batch_id) & F.col("first")).select("minute").distinct()
+        requests = parse_access_log(_first_only(kept.join(changed, "minute", "left_semi")).select("seq_no", "line"))
         minutes = requests.groupBy(F.date_trunc("minute", "event_time").alias("window_start"), "event_type").agg(
             F.count(F.lit(1)).alias("requests"), F.count_distinct(F.lower("user_email")).alias("users")
         )
-        _store(minutes.withColumn("day", F.to_date("window_start")), batch_id, result_path)
+        _store(minutes, batch_id, result_path, "window_start")
 
     return merge
 
@@ -149,9 +167,10 @@ def minute_counts(stream: DataFrame, kept_path: str, result_path: str, checkpoin
 
 
 def read_minute_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return _latest(scan_or_empty(spark, result_path, MINUTES_DDL)).select(
-        "window_start", "event_type", "requests", "users"
-    )
+    """Each count as the last batch that changed its minute left it; no event type leaves a minute again."""
+    last = F.max(F.struct("batch_id", "requests", "users")).alias("last")
+    counts = scan_or_empty(spark, result_path, MINUTES_DDL).groupBy("window_start", "event_type").agg(last)
+    return counts.select("window_start", "event_type", "last.requests", "last.users")
 
 
 def route_counts_closed(stream: DataFrame, lateness: str = "10 minutes") -> DataFrame:

@@ -90,7 +90,7 @@ def test_later_of_two_writers_fails(spark):
 @pytest.fixture
 def stop_before_version(monkeypatch):
     """Lets runs end just before their n-th table change becomes visible."""
-    add = tables._Folder.add
+    add = tables.Folder.add
 
     def stop(number: int) -> None:
         done = []
@@ -101,7 +101,7 @@ def stop_before_version(monkeypatch):
                 raise Stopped
             return add(folder, name, content)
 
-        monkeypatch.setattr(tables._Folder, "add", add_or_stop)
+        monkeypatch.setattr(tables.Folder, "add", add_or_stop)
 
     yield stop
     monkeypatch.undo()

@@ -79,3 +79,20 @@ def test_stream_dedup_keeps_the_smallest_seq_no_whatever_the_batch_order(spark):
     assert got == [(1, line), (2, "junk"), (3, other), (11, "junk")]
     minutes = ST.read_minute_counts(spark, f"{work}/minutes").collect()
     assert [(r.requests, r.users) for r in minutes] == [(2, 2)]
+
+
+def test_state_grows_with_kept_lines_not_with_batches(spark):
+    """Many small batches over one hour, each with copies of earlier lines, stay near the kept lines."""
+    when = dt.datetime(2024, 3, 5, 14, 0, tzinfo=dt.timezone.utc)
+    lines = [TEMPLATE.format(ip=n % 7, user=n % 5, m=n % 60, s=1, isbn=1, size=n, n=n) for n in range(60)]
+    work = tempfile.mkdtemp(prefix="quire-stream-")
+    merge = ST._minute_merger(f"{work}/kept", f"{work}/minutes")
+    rows = [(100 * n + copy, "a", when, lines[max(n - 3 * copy, 0)]) for n in range(60) for copy in range(3)]
+    for number in range(12):
+        merge(spark.createDataFrame(rows[number * 15 : number * 15 + 15], ACCESS_LOG_DDL), number)
+    assert spark.read.parquet(f"{work}/kept").count() == len(lines)
+    assert spark.read.parquet(f"{work}/minutes").count() == len(lines)
+    batch = spark.createDataFrame(rows, ACCESS_LOG_DDL)
+    assert sorted(map(tuple, ST.read_kept(spark, f"{work}/kept").collect())) == sorted(map(tuple, K.dedup_lines(batch).collect()))
+    expected = K.events_per_minute(K.kept_requests(batch))
+    assert sorted(map(tuple, ST.read_minute_counts(spark, f"{work}/minutes").collect())) == sorted(map(tuple, expected.collect()))
