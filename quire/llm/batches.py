@@ -12,14 +12,19 @@ from pyspark.sql.types import StructType
 
 #: Words kept between batches before a table of words starts anew; bounds a worker's memory.
 MAX_WORDS = 300_000
-#: Batches above this size are scored in parts; a single longer row stays whole.
+#: Arrow batches end near this size, whatever they hold; a single longer row stays whole.
 MAX_BATCH_BYTES = 4 << 20
 
 
 def map_batches(
     frame: DataFrame, schema: str | StructType, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
 ) -> DataFrame:
-    """Apply to every Arrow batch, in parts of bounded size, the function that ``start`` makes once per task."""
+    """Apply to every Arrow batch, in parts of bounded size, the function that ``start`` makes once per task.
+
+    The session's limit on the bytes of an Arrow batch is set for it, so that neither side
+    ever holds many long texts at once.
+    """
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", MAX_BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = start()
