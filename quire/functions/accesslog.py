@@ -10,7 +10,7 @@ whole-stage code generation and works the same on batch and streaming input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The whole line, one capture group per field; \z anchors at the very end, so a
@@ -33,17 +33,18 @@ PARSED_COLUMNS = (
     "referrer", "user_agent", "session_id", "event_type",
 )
 
-# The shop's routes: (method, path or path prefix, route name).
-ROUTES = (
-    ("GET", "/home", "home_view"),
-    ("GET", "/search", "search"),
-    ("GET", "/books", "book_list_view"),
-    ("GET", "/books/", "book_view"),
-    ("POST", "/cart/add", "add_to_cart"),
-    ("GET", "/cart", "cart_view"),
-    ("POST", "/checkout", "checkout"),
-    ("POST", "/api/orders", "order_created"),
-)
+# The shop's routes with a fixed path: method and path, route name.
+ROUTES = {
+    "GET /home": "home_view",
+    "GET /search": "search",
+    "GET /books": "book_list_view",
+    "POST /cart/add": "add_to_cart",
+    "GET /cart": "cart_view",
+    "POST /checkout": "checkout",
+    "POST /api/orders": "order_created",
+}
+# One book's page; the group is its ISBN.
+BOOK_PAGE = r"^GET /books/([^/]+)\z"
 
 
 def line_fields(line: str | Column = "line") -> Column:
@@ -111,19 +112,24 @@ def form_decode(value: Column) -> Column:
     return F.try_validate_utf8(raw_bytes.cast("string"))
 
 
-def route_of(method: Column, url: Column) -> dict[str, Column]:
-    """Route name, requested ISBN and decoded search text of a request."""
-    path = F.split_part(url, F.lit("?"), F.lit(1))
-    has_query = F.instr(url, "?") > 0
-    query = F.when(has_query, F.regexp_extract(url, r"(?s)^[^?]*\?(.*)$", 1))
-    book = F.regexp_extract(path, r"^/books/([^/]+)$", 1)
-    route = F.lit("other")
-    for m, p, name in reversed(ROUTES):
-        hit = (method == m) & ((path.startswith("/books/") & (book != "")) if name == "book_view" else (path == p))
-        route = F.when(hit, name).otherwise(route)
-    isbn = (
-        F.when(route == "book_view", book)
-        .when(route == "add_to_cart", query_param(query, "book_id"))
+def with_routes(requests: DataFrame) -> DataFrame:
+    """Add route name, requested ISBN and decoded search text to rows with ``method`` and ``url``.
+
+    The target and then the route are columns of their own before others refer to them,
+    so each is worked out once per request.
+    """
+    url = F.col("url")
+    query = F.when(F.instr(url, "?") > 0, F.substring(url, F.instr(url, "?") + 1, F.length(url)))
+    target = F.concat("method", F.lit(" "), F.substring_index(url, "?", 1))
+    known = F.create_map(*(F.lit(text) for pair in ROUTES.items() for text in pair))
+    route = F.when(F.col("_target").rlike(BOOK_PAGE), "book_view").otherwise(F.try_element_at(known, "_target"))
+    isbn = F.when(F.col("route") == "book_view", F.regexp_extract("_target", BOOK_PAGE, 1)).when(
+        F.col("route") == "add_to_cart", query_param(F.col("_query"), "book_id")
+    )
+    return (
+        requests.withColumns({"_target": target, "_query": query})
+        .withColumn("route", F.coalesce(route, F.lit("other")))
+        .withColumns({"isbn": isbn, "_q": F.when(F.col("route") == "search", query_param(F.col("_query"), "q"))})
+        .withColumn("search_text", form_decode(F.col("_q")))
+        .drop("_target", "_query", "_q")
     )
-    search_text = F.when(route == "search", form_decode(query_param(query, "q")))
-    return {"route": route, "isbn": isbn, "search_text": search_text}

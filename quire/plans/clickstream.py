@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.accesslog import PARSED_COLUMNS, field, line_fields, route_of, typed_fields, well_formed
+from quire.functions.accesslog import PARSED_COLUMNS, field, line_fields, typed_fields, well_formed, with_routes
 from quire.functions.text import clean_email, normalize_term
 
 PARSED_DDL = (
@@ -73,8 +73,7 @@ def flag_malformed(log: DataFrame, keep: tuple[str, ...], minute: str | None = N
 
 def request_routes(parsed: DataFrame) -> DataFrame:
     """Add route, ISBN, decoded search text and whether the route agrees with the trailer."""
-    r = route_of(F.col("method"), F.col("url"))
-    return parsed.withColumns(r).withColumn("matches_trailer", F.col("route") == F.col("event_type"))
+    return with_routes(parsed).withColumn("matches_trailer", F.col("route") == F.col("event_type"))
 
 
 def first_deliveries_flagged(log: DataFrame) -> DataFrame:
@@ -324,12 +323,47 @@ def label_sessions(requests: DataFrame, *keep: str, gap_minutes: int = 30, bucke
     )
 
 
-def user_sessions(requests: DataFrame) -> DataFrame:
-    """Start, end and activity of each user's sessions."""
-    return label_sessions(requests).groupBy("user", "origin").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("route").alias("routes"),
-        F.max(F.col("route") == "order_created").alias("ordered"),
-    ).drop("origin")
+def user_sessions(requests: DataFrame, gap_minutes: int = 30, bucket: str = "1 hour") -> DataFrame:
+    """Start, end and activity of each user's sessions; a session ends at a gap longer than ``gap_minutes``.
+
+    Requests are first folded to sessions inside (user, time bucket) groups, so one very busy
+    account is spread over many tasks. Only these few rows per user are then put in order and
+    joined where the gap between them is short enough.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    by_bucket = Window.partitionBy("user", "bucket").orderBy("event_time")
+    by_user = Window.partitionBy("user").orderBy("start")
+    events = requests.filter(F.col("user_email").isNotNull()).select(
+        user_of().alias("user"), "event_time", "route", F.window("event_time", bucket).start.alias("bucket")
+    )
+    pieces = (
+        events.withColumn("_before", F.lag("event_time").over(by_bucket))
+        .withColumn("piece", F.sum(_gap_over(gap, "event_time", "_before")).over(by_bucket))
+        .groupBy("user", "bucket", "piece")
+        .agg(
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
+            F.count(F.lit(1)).alias("events"),
+            F.collect_set("route").alias("routes"),
+        )
+    )
+    routes = F.array_distinct(F.flatten(F.collect_list("routes")))
+    return (
+        pieces.withColumn("_before", F.lag("end").over(by_user))
+        .withColumn("session", F.sum(_gap_over(gap, "start", "_before")).over(by_user))
+        .groupBy("user", "session")
+        .agg(
+            F.min("start").alias("session_start"),
+            F.max("end").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.size(routes).cast("bigint").alias("routes"),
+            F.array_contains(routes, "order_created").alias("ordered"),
+        )
+        .drop("session")
+    )
+
+
+def _gap_over(gap: int, time: str, before: str) -> F.Column:
+    """1 where a time follows the one before it by more than ``gap`` microseconds, or none does."""
+    apart = F.unix_micros(time) - F.unix_micros(before)
+    return F.when(apart <= gap, 0).otherwise(1)
