@@ -16,7 +16,7 @@ from quire.operators import cohorts as C
 from quire.operators import integrity as I
 from quire.operators import maintain as M
 from quire.operators.gates import cast_to_entity, raw_gate
-from quire.operators.profile import feature_validation_report as _validation_report
+from quire.operators.profile import PARTS_DDL, refresh_profiles, validation_report
 from quire.operators.profile import preview as _preview
 from quire.operators.profile import table_profile as _table_profile
 from quire.operators.versions import latest_version
@@ -28,6 +28,8 @@ from quire.plans.features import build_customer_features
 from quire.plans.lake import feature_snapshot_backfill, snapshot_table
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop, valid_orders
 from quire.session import new_work_dir, use_job_settings
+from quire.sources.layers import layer_path, snapshot_sink
+from quire.sources.tables import StoredTable
 
 SNAPSHOT = date(2025, 1, 1)
 SOURCE_TABLES = ("books", "customers", "book_orders", "order_items")
@@ -255,8 +257,13 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validation report of the 2025-01-01 feature snapshot."""
-    return _validation_report(snapshot_features(_shop(spark, source_dir)))
+    """Validation report of the 2025-01-01 feature snapshot, by way of stored partial profiles."""
+    lake = new_work_dir(spark, "validation")
+    snapshots = snapshot_table(lake)
+    profiles = StoredTable(layer_path(lake, "profiles", "customer_features"), PARTS_DDL, "snapshot_date")
+    snapshot_sink(snapshot_features(_shop(spark, source_dir)), snapshots)
+    refresh_profiles(spark, snapshots, profiles)
+    return validation_report(profiles.read(spark), snapshots.read(spark).schema)
 
 
 def preview(spark: SparkSession, source_dir: str) -> DataFrame:

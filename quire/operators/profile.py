@@ -4,16 +4,21 @@ The column profile folds a table into one row per (column, value) with a
 count, with map-side combining, and derives null counts, distinct counts and
 numeric moments from those rows: one scan and one shuffle however many
 columns the table has.
+
+The validation report rests on partial profiles per snapshot, which add up. They can be
+stored, so that a new snapshot costs one pass over its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.sources.tables import StoredTable
+
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.FloatType, T.DoubleType)
 
 
@@ -78,91 +83,124 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
-REPORT_DDL = "check string, column_name string, metric string, value double"
-
 CLASS_MEAN_COLUMNS = (
     "days_since_last_order", "days_as_customer", "total_orders", "total_spent",
     "avg_order_value", "distinct_books_purchased", "total_items_purchased",
 )
+LABEL = "churn_label_60d"
+SNAPSHOT = "snapshot_date"
+KEYS = ("customer_id", SNAPSHOT)
+CATEGORICAL = ("city", "country", "preferred_category")
+
+#: What a snapshot adds to the report: ``n`` values with their mean, sum of squared deviations, least and greatest.
+PARTS_DDL = (
+    "snapshot_date date, kind string, column_name string, key string, n bigint, mean double, m2 double, low double, high double"
+)
 
 
-def _row(check: str, column, metric, value) -> list:
-    col = F.lit(column).cast("string") if not hasattr(column, "alias") else column
-    met = F.lit(metric).cast("string") if not hasattr(metric, "alias") else metric
-    return [F.lit(check).alias("check"), col.alias("column_name"), met.alias("metric"), value.cast("double").alias("value")]
-
-
-def feature_validation_report(
-    features: DataFrame,
-    label: str = "churn_label_60d",
-    keys: Sequence[str] = ("customer_id", "snapshot_date"),
-    categorical: Sequence[str] = ("city", "country", "preferred_category"),
-    top_k: int = 20,
-) -> DataFrame:
-    """Shape, label balance, nulls, duplicate keys, numeric summaries, frequent values, class means."""
-    cols = features.columns
-    numeric_cols = [
-        f.name for f in features.schema.fields
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DecimalType))
-    ]
-    # One pass for shape, nulls and numeric summaries.
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
-    for i, c in enumerate(numeric_cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(c).alias(f"_cnt_{i}"), F.avg(x).alias(f"_mean_{i}"), F.stddev_samp(x).alias(f"_sd_{i}"),
-            F.min(x).alias(f"_min_{i}"), F.max(x).alias(f"_max_{i}"),
-        ]
-    summary = features.agg(*aggs)
-    rows = F.col("_rows")
-    entries = [_row("shape", None, "rows", rows), _row("shape", None, "columns", F.lit(len(cols)))]
-    for i, c in enumerate(cols):
-        nulls = F.col(f"_null_{i}")
-        entries.append(_row("nulls", c, "count", nulls))
-        entries.append(_row("nulls", c, "percent", F.when(rows > 0, 100.0 * nulls / rows)))
-    for i, c in enumerate(numeric_cols):
-        for metric, name in (("count", "_cnt"), ("mean", "_mean"), ("stddev", "_sd"), ("min", "_min"), ("max", "_max")):
-            entries.append(_row("numeric", c, metric, F.col(f"{name}_{i}")))
-    one_pass = summary.select(F.explode(F.array(*[F.struct(*e) for e in entries])).alias("r")).select("r.*")
-
-    labels = features.groupBy(label).agg(F.count(F.lit(1)).alias("n")).select(
-        *_row("label", label, F.col(label).cast("string"), F.col("n"))
+def _numeric_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DecimalType))]
+
+
+def _part(kind: str, column: str | Column | None, key: Column | None, n: Column, *numbers: Column) -> Column:
+    """A row of ``PARTS_DDL`` but for its snapshot."""
+    texts = F.lit(kind), column if isinstance(column, Column) else F.lit(column), F.lit(None) if key is None else key
+    values = [*texts, n, *numbers, *[F.lit(None)] * (4 - len(numbers))]
+    types = ["string"] * 3 + ["bigint"] + ["double"] * 4
+    names = [column.split()[0] for column in PARTS_DDL.split(", ")[1:]]
+    return F.struct(*(value.cast(kind).alias(name) for value, kind, name in zip(values, types, names, strict=True)))
+
+
+def profile_snapshots(features: DataFrame) -> DataFrame:
+    """Partial counts and moments of each snapshot, in ``PARTS_DDL``; those of several snapshots add up."""
+    schema, number = features.schema, F.col("_rows")
+    aggregates, parts = [F.count("*").alias("_rows")], [_part("rows", None, None, number)]
+    for i, name in enumerate(schema.names):
+        aggregates.append(F.count(name).alias(f"_known_{i}"))
+        parts.append(_part("nulls", name, None, number - F.col(f"_known_{i}")))
+        if name in _numeric_columns(schema):
+            x = F.col(name).cast("double")
+            aggregates += [f(x).alias(f"_{n}_{i}") for f, n in ((F.avg, "mean"), (F.var_pop, "var"), (F.min, "min"), (F.max, "max"))]
+            known, mean, var, low, high = (F.col(f"_{n}_{i}") for n in ("known", "mean", "var", "min", "max"))
+            parts.append(_part("numeric", name, None, known, mean, var * known, low, high))
+    columns = features.groupBy(SNAPSHOT).agg(*aggregates).select(SNAPSHOT, F.inline(F.array(*parts)))
+
+    cells = F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in (LABEL, *CATEGORICAL)))
+    values = features.select(SNAPSHOT, F.inline(cells)).groupBy(SNAPSHOT, "name", "value").count()
+    values = values.select(SNAPSHOT, F.inline(F.array(_part("value", F.col("name"), F.col("value"), F.col("count")))))
+
+    means = [(F.count(name).alias(f"_n_{name}"), F.avg(F.col(name).cast("double")).alias(f"_mean_{name}")) for name in CLASS_MEAN_COLUMNS]
+    classes = features.groupBy(SNAPSHOT, LABEL).agg(*(column for pair in means for column in pair))
+    parts = [_part("class_mean", f"avg_{name}", F.col(LABEL), F.col(f"_n_{name}"), F.col(f"_mean_{name}")) for name in CLASS_MEAN_COLUMNS]
+    classes = classes.select(SNAPSHOT, F.inline(F.array(*parts)))
+
+    repeated = features.groupBy(*KEYS).count().filter("count > 1").groupBy(SNAPSHOT).agg(F.count("*").alias("keys"))
+    repeated = repeated.select(SNAPSHOT, F.inline(F.array(_part("duplicates", ",".join(KEYS), None, F.col("keys")))))
+    return columns.union(values).union(classes).union(repeated)
+
+
+def validation_report(parts: DataFrame, schema: T.StructType, top_k: int = 20) -> DataFrame:
+    """The report on all snapshots whose partial profiles are given; ``schema`` is that of the features.
+
+    Returns ``check``, ``column_name``, ``metric`` and ``value``: shape, label balance, nulls,
+    duplicate keys, numeric summaries, frequent values and class means. Without snapshots,
+    counts are 0 and all else is null.
+    """
+    group = ["kind", "column_name", "key"]
+    mean = (F.sum(F.col("n") * F.col("mean")).over(Window.partitionBy(*group)) / F.sum("n").over(Window.partitionBy(*group)))
+    merged = (
+        parts.withColumn("_mean", mean)
+        .groupBy(*group)
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("_mean").alias("mean"),
+            F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2).alias("m2"),
+            F.min("low").alias("min"),
+            F.max("high").alias("max"),
+        )
+        .checkpoint()  # a few rows per column, value and label
     )
-    dupes = duplicate_key_count(features, keys).select(*_row("duplicates", ",".join(keys), "keys", F.col("n")))
-    tops = None
-    for c in categorical:
-        t = top_values(features, c, top_k).select(*_row("top", c, F.col("value"), F.col("n")))
-        tops = t if tops is None else tops.unionByName(t)
-    present = [c for c in CLASS_MEAN_COLUMNS if c in cols]
-    means = features.groupBy(label).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in present])
-    class_means = means.select(
-        F.explode(
-            F.array(*[F.struct(*_row("class_mean", f"avg_{c}", F.col(label).cast("string"), F.col(c))) for c in present])
-        ).alias("r")
-    ).select("r.*")
-    out = one_pass.unionByName(labels).unionByName(dupes)
-    if tops is not None:
-        out = out.unionByName(tops)
-    return out.unionByName(class_means)
-
-
-def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number of key combinations held by more than one row."""
-    return (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
-        .agg(F.count(F.lit(1)).alias("n"))
+    count = F.coalesce("n", F.lit(0)).cast("double")
+    measures = {
+        "count": count, "rows": count, "keys": count, "columns": F.lit(float(len(schema))),
+        "percent": F.when(F.col("_rows") > 0, 100.0 * count / F.col("_rows")),
+        "mean": F.col("mean"), "stddev": F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))),
+        "min": F.col("min"), "max": F.col("max"),
+    }
+    wanted = [("shape", None, "rows", "rows"), ("shape", None, "columns", "rows"), ("duplicates", ",".join(KEYS), "keys", "duplicates")]
+    wanted += [("nulls", name, metric, "nulls") for name in schema.names for metric in ("count", "percent")]
+    wanted += [("numeric", name, metric, "numeric") for name in _numeric_columns(schema) for metric in ("count", "mean", "stddev", "min", "max")]
+    rows = parts.sparkSession.createDataFrame(wanted, "check string, column_name string, metric string, kind string")
+    total = merged.agg(F.sum(F.when(F.col("kind") == "rows", F.col("n"))).alias("_rows"))
+    same = (rows["kind"] == merged["kind"]) & rows["column_name"].eqNullSafe(merged["column_name"])
+    value = F.coalesce(*(F.when(F.col("metric") == metric, measure) for metric, measure in measures.items()))
+    fixed = rows.join(merged.drop("key"), same, "left").crossJoin(total).select("check", rows["column_name"], "metric", value.alias("value"))
+
+    frequent = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc_nulls_first("key"))
+    values = merged.filter("kind = 'value'").withColumn("rank", F.row_number().over(frequent))
+    is_label = F.col("column_name") == LABEL
+    values = values.filter(is_label | (F.col("rank") <= top_k)).select(
+        F.when(is_label, "label").otherwise("top").alias("check"), "column_name", F.col("key").alias("metric"), F.col("n").cast("double")
     )
+    classes = merged.filter("kind = 'class_mean'").select("kind", "column_name", "key", "mean")
+    return fixed.union(values).union(classes)
 
 
-def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
-    """The k most frequent values of a column, NULL counted as a value; ties by value, NULL first."""
-    return (
-        df.groupBy(F.col(column).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc_nulls_first("value"))
-        .limit(k)
-    )
+def feature_validation_report(features: DataFrame) -> DataFrame:
+    """``validation_report`` of the given feature rows."""
+    return validation_report(profile_snapshots(features), features.schema)
+
+
+def refresh_profiles(spark: SparkSession, features: StoredTable, profiles: StoredTable) -> None:
+    """Bring stored partial profiles up to date, reading only snapshots written since the last time.
+
+    The notes of ``profiles`` tell which data folders each snapshot was profiled from.
+    """
+    sources, known = features.sources(spark), profiles.current(spark).notes.get("sources", {})
+    changed = [value for value in sources if sources[value] != known.get(value)]
+    gone = [value for value in known if value not in sources]
+    if changed or gone:
+        profiles.replace_parts(profile_snapshots(features.read(spark, changed)), [*changed, *gone], sources=sources)
 
 
 def preview(df: DataFrame, columns: Sequence[str], order: Sequence[str], n: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,21 +19,25 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key) so positions are
-    repeatable. The ranged, locally numbered rows are checkpointed so the
-    partition counts and the final rows come from the same partitioning.
+    repeatable. Rows are shuffled once: sorted partitions are numbered where they
+    are, by ids that hold the partition and the row within it. They are checkpointed
+    so the partition counts and the final rows come from the same partitioning.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row_bits = 33  # of monotonically_increasing_id; the partition number stands above
     ranged = (
         df.repartitionByRange(n_parts, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumns({"_part": F.shiftright("_id", row_bits), "_local": F.col("_id").bitwiseAND((1 << row_bits) - 1) + 1})
+        .drop("_id")
         .checkpoint()
     )
     counts = sorted(ranged.groupBy("_part").count().collect())
     starts = [0, *accumulate(c["count"] for c in counts)][:-1]
     offsets = spark.createDataFrame(
-        [(c["_part"], s) for c, s in zip(counts, starts)], "_part int, _offset long"
+        [(c["_part"], s) for c, s in zip(counts, starts)], "_part long, _offset long"
     )
     # One row per partition: bounded by the partition count, safe to broadcast.
     return (

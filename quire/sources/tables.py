@@ -113,6 +113,14 @@ class StoredTable:
     def _parts(self, spark: SparkSession, run: str, parts: list[str] | None) -> list[str]:
         return [name for name in Folder(spark, self._data(run)).names() if "=" in name] if parts is None else parts
 
+    def sources(self, spark: SparkSession) -> dict[str, list[str]]:
+        """For each partition value, the data folders that hold rows of it."""
+        found: dict[str, list[str]] = {}
+        for run, parts in self.current(spark).live.items():
+            for part in self._parts(spark, run, parts):
+                found.setdefault(part.split("=", 1)[1], []).append(run)
+        return found
+
     def superseded(self, spark: SparkSession) -> list[str]:
         """Data folders, or partitions in them, that aren't part of the current version."""
         live, unused = self.current(spark).live, []
