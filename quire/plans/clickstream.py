@@ -22,16 +22,16 @@ PARSED_DDL = (
 
 
 def _staged_parse(log: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Fields array, then typed fields, then the well-formed flag, each its own projection.
+    """Fields array, then typed fields, then the well-formed flag.
 
-    Separate projections let each expensive expression (the regex rewrite, the
-    time parse) run once per line however many columns read it.
+    The expensive parts (the regex rewrite, the conversions) come out of generators. A
+    filter on a column derived from them is not pushed below, where it would repeat them,
+    so each runs once per line however many columns and filters read it.
     """
     typed = {"event_time": "_event_time", "status": "_status", "size": "_size"}
-    parts = log.select(*keep, "line", line_fields("line").alias("_parts"))
-    converted = parts.select(
-        *keep, "line", "_parts", *[c.alias(typed[n]) for n, c in typed_fields("_parts").items()]
-    )
+    parts = log.select(*keep, "line", F.explode(F.array(line_fields("line"))).alias("_parts"))
+    fields = F.struct(*(column.alias(typed[name]) for name, column in typed_fields("_parts").items()))
+    converted = parts.select(*keep, "line", "_parts", F.inline(F.array(fields)))
     return converted.withColumn("_ok", well_formed("_parts", typed["event_time"]))
 
 
