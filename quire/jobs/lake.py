@@ -156,14 +156,17 @@ def curated_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame
     return scan_curated(spark, lake, "orders").drop("curated_entity", "curated_timestamp", "curated_date")
 
 
-BACKFILL_FIRST = date(2023, 2, 1)
+SNAPSHOT_DATES = L.month_starts(date(2023, 2, 1), SNAPSHOT)
+
+
+def store_monthly_snapshots(spark: SparkSession, source_dir: str, lake: str) -> None:
+    L.feature_snapshot_backfill(spark, source_dir, L.snapshot_table(lake), SNAPSHOT_DATES, DEFAULT_RUN_TIME)
 
 
 def feature_snapshot_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly churn snapshots from 2023-02-01 to 2025-01-01, each as the lake stood then."""
     lake = _lake(spark, "backfill")
-    snaps = L.month_starts(BACKFILL_FIRST, SNAPSHOT)
-    L.feature_snapshot_backfill(spark, source_dir, L.snapshot_table(lake), snaps, DEFAULT_RUN_TIME)
+    store_monthly_snapshots(spark, source_dir, lake)
     return L.read_snapshots(spark, lake)
 
 

@@ -5,12 +5,14 @@ They first store the tables that they work on under a new folder of the cluster'
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.jobs.lake import latest_version_of_orders, store_monthly_snapshots
 from quire.plans import lake as L
 from quire.plans import upkeep as U
+from quire.plans.reconciliation import reconcile_orders
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop
 from quire.session import new_work_dir, use_job_settings
 from quire.sources.extracts import ACCESS_LOG_DDL, read_access_log, read_extract, table_path
@@ -19,6 +21,7 @@ from quire.sources.tables import StoredTable
 
 EXPORT_RUN_TIME = datetime(2025, 3, 1, 3, 0, tzinfo=timezone.utc)
 COMPACT_BEFORE = date(2025, 1, 1)
+FAULTY_NIGHTS = [date(2024, 11, 1) + timedelta(days=day) for day in range(7)]
 
 
 def _lake(spark: SparkSession, purpose: str) -> str:
@@ -60,3 +63,18 @@ def raw_layer_file_compaction(spark: SparkSession, source_dir: str) -> DataFrame
     for name in L.ENTITY_ORDER:
         L.raw_ingest(spark, source_dir, lake, name)
     return U.compact_raw(spark, lake, COMPACT_BEFORE)
+
+
+def extract_night_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the nights of the first week of November 2024 back out of all layers; what changed."""
+    lake = _lake(spark, "withdrawal")
+    for name in L.ENTITY_ORDER:
+        L.raw_ingest(spark, source_dir, lake, name)
+        L.curate_stored(spark, lake, name, DEFAULT_RUN_TIME)
+    store_monthly_snapshots(spark, source_dir, lake)
+    return U.withdraw_nights(spark, lake, FAULTY_NIGHTS, DEFAULT_RUN_TIME)
+
+
+def lake_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that the nightly extracts missed or hold otherwise than a full export of the source."""
+    return reconcile_orders(latest_version_of_orders(spark, source_dir), spark.read.parquet(table_path(source_dir, "orders_export")))

@@ -6,7 +6,7 @@ own, and a run is a sequence of steps that stops at the first failure.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -277,19 +277,29 @@ def feature_snapshot_backfill(
     gate and curation exactly as the nightly jobs would. The extracts are read once
     for all dates. A snapshot replaces only its own ``snapshot_date`` partition.
     """
-    dates = list(snapshots)
+    def raw(name: str) -> DataFrame:
+        return land(read_extract(spark, source_dir, name), name)
 
-    def curated(name: str, *without: str) -> DataFrame:
-        spec = entity(name)
-        raw = land(read_extract(spark, source_dir, name), name).drop(*without)
-        order = ["updated_at", "ingestion_timestamp", *spec.tie_breakers]
-        return apply_rules(versions_as_of(raw, spec.key, order, "ingestion_timestamp", dates), name, run_time)
+    snapshot_sink(snapshots_as_of(raw, list(snapshots), run_time, churn_window_days), table)
+
+
+def curated_as_of(raw: DataFrame, entity_name: str, dates: Sequence[date], run_time: datetime) -> DataFrame:
+    """An entity's curated rows as they stood at each date, which is their ``snapshot_date``."""
+    spec = entity(entity_name)
+    order = ["updated_at", "ingestion_timestamp", *spec.tie_breakers]
+    return apply_rules(versions_as_of(raw, spec.key, order, "ingestion_timestamp", dates), entity_name, run_time)
 
+
+def snapshots_as_of(
+    raw: Callable[[str], DataFrame], dates: Sequence[date], run_time: datetime, churn_window_days: int = 60
+) -> DataFrame:
+    """Feature snapshots of several dates from the raw rows that ``raw`` gives for each entity."""
     features = build_customer_features(
-        curated("customers"), curated("orders"), curated("order_items"), curated("books", "description"),
+        *(curated_as_of(raw(name), name, dates, run_time) for name in ("customers", "orders", "order_items")),
+        curated_as_of(raw("books").drop("description"), "books", dates, run_time),
         None, run_time, churn_window_days,
     )
-    snapshot_sink(features.hint("rebalance", "snapshot_date"), table)
+    return features.hint("rebalance", "snapshot_date")
 
 
 __all__ = [

@@ -1,4 +1,4 @@
-"""Jobs that change stored tables: hard deletes, erasure and file compaction.
+"""Jobs that change stored tables: hard deletes, erasure, withdrawn nights and file compaction.
 
 Each table changes as a whole or not at all, and jobs over several tables change them in an
 order in which a run stopped halfway can be repeated.
@@ -6,16 +6,18 @@ order in which a run stopped halfway can be repeated.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.entities import ENTITIES
+from quire.entities import ENTITIES, entity
 from quire.functions.text import clean_email
-from quire.plans.lake import snapshot_table
+from quire.operators.gates import curate
+from quire.plans.lake import curate_stored, snapshot_table, snapshots_as_of
 from quire.session import new_work_dir
-from quire.sources.layers import curated_table, layer_path, raw_table, scan_curated
+from quire.sources.layers import curated_table, layer_path, raw_table, scan_curated, scan_raw
 from quire.sources.tables import StoredTable, Version
 
 TARGET_FILE_BYTES = 128 << 20
@@ -116,6 +118,65 @@ def erase_customers(spark: SparkSession, lake: str, log: StoredTable, customers:
     return receipt
 
 
+# ---------------------------------------------------------------- withdrawn nights
+
+def withdrawal_receipt(lake: str) -> StoredTable:
+    """What the last withdrawal changed; its notes name the nights until all tables are done."""
+    columns = "entity string, raw_removed bigint, removed bigint, added bigint, reverted bigint"
+    return StoredTable(layer_path(lake, "receipts", "withdrawal"), columns)
+
+
+def withdraw_nights(spark: SparkSession, lake: str, nights: Sequence[date], run_time: datetime) -> DataFrame:
+    """Take extract nights out of the raw layer and whatever was built on it; what changed per entity.
+
+    ``removed``, ``added`` and ``reverted`` count curated rows that went, came back in an
+    earlier version that passes the rules, or have another version now. These counts are stored
+    before any table changes. A stopped run is repeated with the same nights and then returns
+    the same counts. The nights count as not landed afterwards, so mended ones can be landed.
+    """
+    receipt, asked = withdrawal_receipt(lake), sorted(day.isoformat() for day in nights)
+    started = receipt.current(spark)
+    unfinished = started.notes.get("nights")
+    if unfinished is None:
+        effects = [_withdrawal_effect(spark, lake, name, asked, run_time) for name in ENTITIES]
+        counts = effects[0].union(effects[1]).union(effects[2]).union(effects[3])
+        receipt.replace(counts.coalesce(1), started, nights=asked)
+    elif unfinished != asked:
+        raise ValueError(f"the withdrawal of {unfinished} was stopped and has to be repeated first")
+    counts = receipt.read(spark)
+    if not counts.filter("raw_removed > 0").isEmpty():
+        for name in ENTITIES:
+            table = raw_table(lake, name)
+            version = table.current(spark)
+            landed = version.notes.get("nights")
+            notes = {} if landed is None else {"nights": [day for day in landed if day not in asked]}
+            table.replace_parts(table.read(spark, [], version), asked, version, **notes)
+            curate_stored(spark, lake, name, run_time)
+        snapshots = snapshot_table(lake)
+        later = sorted(day for day in map(date.fromisoformat, snapshots.sources(spark)) if day.isoformat() > asked[0])
+        if later:
+            snapshots.replace_parts(snapshots_as_of(lambda name: scan_raw(spark, lake, name), later, run_time), later)
+    receipt.replace(counts)
+    return receipt.read(spark)
+
+
+def _withdrawal_effect(spark: SparkSession, lake: str, name: str, nights: list[str], run_time: datetime) -> DataFrame:
+    """Counts for one entity. Only keys with rows in these nights can change, so only they are compared."""
+    keys, table = list(entity(name).key), raw_table(lake, name)
+    gone = table.read(spark, nights)
+    touched = gone.select(keys).distinct()
+    rest = table.read(spark).filter(~F.col("ingestion_date").isin([date.fromisoformat(day) for day in nights]))
+    before = scan_curated(spark, lake, name).join(touched, keys, "left_semi").select(*keys, F.struct("updated_at").alias("old"))
+    after = curate(rest.join(touched, keys, "left_semi"), name, run_time).select(*keys, F.struct("updated_at").alias("new"))
+    changes = before.join(after, keys, "full").agg(
+        F.count_if(F.col("new").isNull()).alias("removed"),
+        F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("reverted"),
+    )
+    rows = gone.agg(F.count("*").alias("raw_removed"))  # one row on either side
+    return rows.join(changes).select(F.lit(name).alias("entity"), "raw_removed", "removed", "added", "reverted")
+
+
 # ---------------------------------------------------------------- compaction
 
 def _partition_files(raw: DataFrame, before: date) -> DataFrame:
