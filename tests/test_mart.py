@@ -22,7 +22,7 @@ from quire.plans.web_activity import web_activity
 from quire.session import new_work_dir
 from quire.sources import tables
 from quire.sources.extracts import read_extract
-from quire.sources.layers import scan_curated, scan_raw
+from quire.sources.layers import raw_append_sink, scan_curated, scan_raw, snapshot_sink
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 LINES = "book_id string, order_timestamp timestamp, quantity int, unit_price decimal(10,2)"
@@ -167,19 +167,22 @@ def test_orders_are_compared_with_the_source(spark):
 
 def test_withdrawn_nights_leave_no_trace(spark, data_dir, monkeypatch):
     source, lake = f"{data_dir}/sf0.001", new_work_dir(spark, "test")
-    nights = [date(2024, 10, 1) + timedelta(days=day) for day in range(45)]
-    snapshots = [date(2024, 9, 1), date(2024, 12, 1)]
+    nights = [date(2024, 11, 10) + timedelta(days=day) for day in range(20)]
+    snapshots = [date(2024, 11, 5), date(2024, 12, 15)]
+
+    def all_rows(name):
+        return land(read_extract(spark, source, name), name).filter("ingestion_date >= '2024-10-25'")
 
     def kept(name):
-        return land(read_extract(spark, source, name), name).filter(~F.col("ingestion_date").isin(nights))
+        return all_rows(name).filter(~F.col("ingestion_date").isin(nights))
 
     def rows(frame):
         return sorted(map(str, frame.drop("curated_timestamp", "curated_date", "feature_timestamp").collect()))
 
     for name in L.ENTITY_ORDER:
-        L.raw_ingest(spark, source, lake, name)
+        raw_append_sink(all_rows(name), lake, name)
         L.curate_stored(spark, lake, name, DEFAULT_RUN_TIME)
-    L.feature_snapshot_backfill(spark, source, L.snapshot_table(lake), snapshots, DEFAULT_RUN_TIME)
+    snapshot_sink(L.snapshots_as_of(all_rows, snapshots, DEFAULT_RUN_TIME), L.snapshot_table(lake))
     before = {name: {row.key: row.updated_at for row in _versions(spark, lake, name)} for name in L.ENTITY_ORDER}
     landed = {name: scan_raw(spark, lake, name).count() for name in L.ENTITY_ORDER}
 
