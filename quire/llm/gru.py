@@ -47,26 +47,34 @@ def _step(p: Parameters, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarr
     return new + hold * (state - new), hold, reset, new, kept[:, 2 * width :]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def _by_class(classes: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Each class that occurs, with the positions of its words."""
+def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Natural log-probability of each target after its state, and all probabilities, a column per state."""
+    odds, everyone = weights.T @ states.T + bias[:, None], np.arange(len(states))
+    odds -= odds.max(axis=0)
+    chosen = odds[targets, everyone]
+    np.exp(odds, out=odds)
+    total = odds.sum(axis=0)
+    odds /= total
+    return chosen - np.log(total), odds
+
+
+def _by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings words of one class together, and each class that occurs with its place there."""
     order = np.argsort(classes, kind="stable")
     found, starts = np.unique(classes[order], return_index=True)
-    return list(zip(found.tolist(), np.split(order, starts[1:]), strict=True))
+    ends = [*starts[1:].tolist(), len(classes)]
+    return order, [(number, slice(*place)) for number, *place in zip(found.tolist(), starts.tolist(), ends, strict=True)]
 
 
 def _word_scores(p: Parameters, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log-probability of each word, given the state before it."""
     classes, within = np.divmod(words, p["word_bias"].shape[1])
-    everyone = np.arange(len(words))
-    scores = _log_softmax(states @ p["class_weights"] + p["class_bias"])[everyone, classes]
-    for number, rows in _by_class(classes):
-        inner = _log_softmax(states[rows] @ p["word_weights"][number] + p["word_bias"][number])
-        scores[rows] += inner[everyone[: len(rows)], within[rows]]
+    scores = _softmax(p["class_weights"], p["class_bias"], states, classes)[0]
+    order, places = _by_class(classes)
+    states, within, inner = states[order], within[order], np.empty_like(scores)
+    for number, at in places:
+        inner[at] = _softmax(p["word_weights"][number], p["word_bias"][number], states[at], within[at])[0]
+    scores[order] += inner
     return scores
 
 
@@ -101,7 +109,7 @@ def score_texts(p: Parameters, texts: list[np.ndarray], window_words: int = 1 <<
     return result
 
 
-def train(p: Parameters, words: np.ndarray, end: int, streams: int = 128, window: int = 16, rate: float = 0.1) -> None:
+def train(p: Parameters, words: np.ndarray, end: int, streams: int = 256, window: int = 16, rate: float = 0.15) -> None:
     """One pass of stochastic gradient descent over running text, in place.
 
     The text is cut into parallel streams. Gradients go back through one window at a
@@ -132,15 +140,18 @@ def _gradients(p: Parameters, grid: np.ndarray, state: np.ndarray, end: int) ->
         state = after * running
     flat, targets = np.concatenate(states), grid.reshape(-1)
     classes, within = np.divmod(targets, p["word_bias"].shape[1])
-    error = np.exp(_log_softmax(flat @ p["class_weights"] + p["class_bias"]))
-    error[np.arange(len(targets)), classes] -= 1
-    back = error @ p["class_weights"].T
+    error = _softmax(p["class_weights"], p["class_bias"], flat, classes)[1]
+    error[classes, np.arange(len(targets))] -= 1
     word_weights, word_bias = np.zeros_like(p["word_weights"]), np.zeros_like(p["word_bias"])
-    for number, rows in _by_class(classes):
-        inner = np.exp(_log_softmax(flat[rows] @ p["word_weights"][number] + p["word_bias"][number]))
-        inner[np.arange(len(rows)), within[rows]] -= 1
-        word_weights[number], word_bias[number] = flat[rows].T @ inner, inner.sum(axis=0)
-        back[rows] += inner @ p["word_weights"][number].T
+    order, places = _by_class(classes)
+    ordered, within, inner_back = flat[order], within[order], np.empty_like(flat)
+    for number, at in places:
+        inner = _softmax(p["word_weights"][number], p["word_bias"][number], ordered[at], within[at])[1]
+        inner[within[at], np.arange(inner.shape[1])] -= 1
+        word_weights[number], word_bias[number] = (inner @ ordered[at]).T, inner.sum(axis=1)
+        inner_back[at] = inner.T @ p["word_weights"][number].T
+    back = error.T @ p["class_weights"].T
+    back[order] += inner_back
     back = back.reshape(len(grid), -1, width)
     everything = slice(None)
     recurrent = np.zeros_like(p["states"])
@@ -155,14 +166,15 @@ def _gradients(p: Parameters, grid: np.ndarray, state: np.ndarray, end: int) ->
         through = np.concatenate([to_hold, to_reset, to_new * reset], axis=1)
         recurrent += before.T @ through
         carried = carried * hold + through @ p["states"].T + back[at]
-    rows, place = np.unique(grid[::-1].reshape(-1), return_inverse=True)
-    inputs = np.zeros((len(rows), 3 * width), np.float32)
-    np.add.at(inputs, place, np.concatenate(read))
+    read_words = grid[::-1].reshape(-1)
+    order = np.argsort(read_words, kind="stable")
+    rows, starts = np.unique(read_words[order], return_index=True)
+    inputs = np.add.reduceat(np.concatenate(read)[order], starts, axis=0)
     return {
         "inputs": (rows, inputs),
         "states": (everything, recurrent),
-        "class_weights": (everything, flat.T @ error),
-        "class_bias": (everything, error.sum(axis=0)),
+        "class_weights": (everything, (error @ flat).T),
+        "class_bias": (everything, error.sum(axis=1)),
         "word_weights": (everything, word_weights),
         "word_bias": (everything, word_bias),
     }, state

@@ -78,9 +78,22 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame, common: int, modelled: int) -> Vocabulary:
-    """Totals over all words, and the ``common`` most frequent ones by name."""
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.orderBy(F.desc("n"), "word").limit(common).collect()
+    """Totals over all words, and by name the most frequent ones: up to ``common`` of them.
+
+    Words are taken by steps of their count, so that none beyond ``common`` reach the driver.
+    If the first steps hold too many equally frequent words, only ``modelled`` are taken.
+    """
+    step = F.floor(F.log2("n") * 64)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    found = sorted(steps.collect(), reverse=True)  # at most 64 for each doubling of the count
+    total, distinct = sum(row.n for row in found), sum(row.words for row in found)
+    sizes = np.cumsum([row.words for row in found])
+    taken = int(np.searchsorted(sizes, common, side="right"))
+    if taken and sizes[taken - 1] >= min(modelled, distinct):
+        named = counts.filter(step >= found[taken - 1].step)
+    else:
+        named = counts.orderBy(F.desc("n"), "word").limit(modelled)
+    rows = sorted(named.collect(), key=lambda row: (-row.n, bytes(row.word)))
     logs = np.log10(np.array([row.n for row in rows], float) + SMOOTHING)
     logs -= np.log10(total + SMOOTHING * (distinct + 1))
     numbers = {bytes(row.word): number for number, row in enumerate(rows)}
