@@ -83,6 +83,7 @@ def read_vocabulary(counts: DataFrame, common: int, modelled: int) -> Vocabulary
     Words are taken by steps of their count, so that none beyond ``common`` reach the driver.
     If the first steps hold too many equally frequent words, only ``modelled`` are taken.
     """
+    modelled = min(modelled, common)
     step = F.floor(F.log2("n") * 64)
     steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
     found = sorted(steps.collect(), reverse=True)  # at most 64 for each doubling of the count
