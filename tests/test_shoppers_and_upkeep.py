@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.jobs import shoppers, upkeep
 from quire.operators.gates import land
@@ -118,6 +119,21 @@ def test_recommendations_equal_brute_force(spark):
         }
         expected += [(customer, *row) for row in _ranked({b: s for b, s in scores.items() if s > 0})]
     assert sorted(map(tuple, book_recommendations(lines, customers, books).collect())) == expected
+    assert sorted(map(tuple, book_recommendations(lines, customers, books, long_list=1).collect())) == expected
+
+
+def test_a_bestseller_does_not_bring_its_whole_list_to_every_buyer(spark):
+    # order o holds the bestseller "top" and book o; customers 0 to 19 have two such orders each
+    rows = [(o, f"c{o % 20}", book) for o in range(40) for book in ("top", f"b{o:02}")]
+    lines = spark.createDataFrame(rows, "order_id int, customer_id string, book_id string")
+    customers = lines.select("customer_id", F.lit(None).cast("timestamp").alias("deleted_at")).distinct()
+    books = lines.select("book_id", F.lit(None).cast("timestamp").alias("deleted_at")).distinct()
+    found = book_recommendations(lines, customers, books, k=3, long_list=5)
+    expected = []
+    for customer in range(20):
+        free = [f"b{o:02}" for o in range(40) if o % 20 != customer]
+        expected += [(f"c{customer}", rank, book, round(1 / math.sqrt(40), 6)) for rank, book in enumerate(free[:3], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
 def test_catalog_search_equals_brute_force(spark):
