@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.jobs import shoppers, upkeep
 from quire.operators.gates import land
+from quire.operators.versions import version_spans
 from quire.plans import lake as L
 from quire.plans import upkeep as U
 from quire.plans.discovery import abandoned_carts, book_recommendations, catalog_search
@@ -136,6 +137,15 @@ def test_a_bestseller_does_not_bring_its_whole_list_to_every_buyer(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_spans_hold_until_a_newer_version_is_known(spark):
+    days = [date(2024, month, 1) for month in (1, 2, 3, 4)]
+    known = [("a", 1, "2023-12-05"), ("a", 2, "2024-02-05"), ("a", 1, "2024-03-05"), ("b", 1, "2024-01-09"), ("c", 1, "2024-04-01")]
+    rows = spark.createDataFrame(known, "key string, version int, at string").withColumn("at", F.col("at").cast("timestamp"))
+    spans = version_spans(rows, ["key"], ["version"], "at", days).select("key", "version", "_from", "_until")
+    held = sorted(map(tuple, spans.collect()))
+    assert held == [("a", 1, 0, 2), ("a", 2, 2, 3), ("a", 2, 3, 4), ("b", 1, 1, 4)]
+
+
 def test_catalog_search_equals_brute_force(spark):
     texts = {"a": "Café recipes, café!", "b": "Recipes for two", "c": "A long book about nothing at all", "d": None, "e": "recipes two for"}
     books = spark.createDataFrame(
