@@ -16,8 +16,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from quire.llm import batches, gru, language_model
+from quire.llm import batches, gru, language_model, line_dedup
 from quire.llm.bpe import Codec, SPLIT_PATTERN, encode_documents, round_trip_digests
 from quire.llm.chat import digest_conversations, escape, format_conversations, unescape
 from quire.llm.contamination import find_contamination, normal_words, remove_contaminated
@@ -331,3 +332,12 @@ def test_the_recurrent_model_trains_on_every_text(spark, monkeypatch):
     training = documents(spark, [" ".join(WORDS)] * 300)
     row = score_documents(training.limit(1), training).first()
     assert sum(trained) == row.train_tokens == 300 * (len(WORDS) + 1)
+
+
+def test_hardly_any_line_outside_the_pairs_is_compared(spark):
+    place = F.struct(F.col("id").alias("doc_id"), F.lit(0).alias("line_no"))
+    lines = spark.range(400_000).select(place.alias("place"), F.lit("a b c d e").alias("content"))
+    pairs = spark.range(0, 40_000, 2).select(place.alias("line"), place.alias("earlier"))
+    found = line_dedup._named_lines(pairs, lines)
+    assert found.filter("line.doc_id < 40000 and line.doc_id % 2 = 0").count() == 20_000
+    assert found.count() < 20_600
