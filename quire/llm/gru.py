@@ -34,7 +34,10 @@ def new_parameters(log_odds: np.ndarray, width: int, class_size: int, seed: int
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
+    result = np.negative(values)
+    np.exp(result, out=result)
+    result += 1
+    return np.divide(1, result, out=result)
 
 
 def _step(p: Parameters, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -47,15 +50,28 @@ def _step(p: Parameters, words: np.ndarray, state: np.ndarray) -> tuple[np.ndarr
     return new + hold * (state - new), hold, reset, new, kept[:, 2 * width :]
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Natural log-probability of each target after its state, and all probabilities, a column per state."""
-    odds, everyone = weights.T @ states.T + bias[:, None], np.arange(len(states))
+def _odds(weights: np.ndarray, bias: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Logarithms of the odds of each word, a column per state; the greatest is 0."""
+    odds = weights.T @ states.T
+    odds += bias[:, None]
     odds -= odds.max(axis=0)
-    chosen = odds[targets, everyone]
+    return odds
+
+
+def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """The probability of each word, a column per state."""
+    odds = _odds(weights, bias, states)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=0)
+    return odds
+
+
+def _log_chances(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each target after its state."""
+    odds = _odds(weights, bias, states)
+    chosen = odds[targets, np.arange(len(states))]
     np.exp(odds, out=odds)
-    total = odds.sum(axis=0)
-    odds /= total
-    return chosen - np.log(total), odds
+    return chosen - np.log(odds.sum(axis=0))
 
 
 def _by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -69,16 +85,16 @@ def _by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]
 def _word_scores(p: Parameters, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log-probability of each word, given the state before it."""
     classes, within = np.divmod(words, p["word_bias"].shape[1])
-    scores = _softmax(p["class_weights"], p["class_bias"], states, classes)[0]
+    scores = _log_chances(p["class_weights"], p["class_bias"], states, classes)
     order, places = _by_class(classes)
     states, within, inner = states[order], within[order], np.empty_like(scores)
     for number, at in places:
-        inner[at] = _softmax(p["word_weights"][number], p["word_bias"][number], states[at], within[at])[0]
+        inner[at] = _log_chances(p["word_weights"][number], p["word_bias"][number], states[at], within[at])
     scores[order] += inner
     return scores
 
 
-def score_texts(p: Parameters, texts: list[np.ndarray], window_words: int = 1 << 16) -> np.ndarray:
+def score_texts(p: Parameters, texts: list[np.ndarray], window_words: int = 1 << 14) -> np.ndarray:
     """Natural log-probability of every whole text, given as word numbers.
 
     Texts advance side by side in windows; each one's state is carried from window to
@@ -90,16 +106,16 @@ def score_texts(p: Parameters, texts: list[np.ndarray], window_words: int = 1 <<
     words = np.concatenate([*(texts[k] for k in order), np.zeros(0, np.int64)])
     starts = np.cumsum(lengths) - lengths
     state = np.zeros((len(texts), p["states"].shape[0]), np.float32)
-    at, longest = 0, int(lengths.max(initial=0))
+    at, longest, everyone = 0, int(lengths.max(initial=0)), np.arange(len(texts))
+    running = np.searchsorted(-lengths, -np.arange(longest), side="left").tolist()  # texts that reach each place
     while at < longest:
-        active = int(np.searchsorted(-lengths, -at, side="left"))
         before, targets, owners = [], [], []
-        for at in range(at, min(longest, at + max(1, window_words // active))):
-            active = int(np.searchsorted(-lengths, -at, side="left"))
+        for at in range(at, min(longest, at + max(1, window_words // running[at]))):
+            active = running[at]
             now = words[starts[:active] + at]
             before.append(state[:active])
             targets.append(now)
-            owners.append(np.arange(active))
+            owners.append(everyone[:active])
             state = _step(p, now, state[:active])[0]
         scores = _word_scores(p, np.concatenate(before), np.concatenate(targets))
         totals[: len(owners[0])] += np.bincount(np.concatenate(owners), scores, len(owners[0]))
@@ -140,13 +156,13 @@ def _gradients(p: Parameters, grid: np.ndarray, state: np.ndarray, end: int) ->
         state = after * running
     flat, targets = np.concatenate(states), grid.reshape(-1)
     classes, within = np.divmod(targets, p["word_bias"].shape[1])
-    error = _softmax(p["class_weights"], p["class_bias"], flat, classes)[1]
+    error = _softmax(p["class_weights"], p["class_bias"], flat)
     error[classes, np.arange(len(targets))] -= 1
     word_weights, word_bias = np.zeros_like(p["word_weights"]), np.zeros_like(p["word_bias"])
     order, places = _by_class(classes)
     ordered, within, inner_back = flat[order], within[order], np.empty_like(flat)
     for number, at in places:
-        inner = _softmax(p["word_weights"][number], p["word_bias"][number], ordered[at], within[at])[1]
+        inner = _softmax(p["word_weights"][number], p["word_bias"][number], ordered[at])
         inner[within[at], np.arange(inner.shape[1])] -= 1
         word_weights[number], word_bias[number] = (inner @ ordered[at]).T, inner.sum(axis=1)
         inner_back[at] = inner.T @ p["word_weights"][number].T
