@@ -341,3 +341,12 @@ def test_hardly_any_line_outside_the_pairs_is_compared(spark):
     found = line_dedup._named_lines(pairs, lines)
     assert found.filter("line.doc_id < 40000 and line.doc_id % 2 = 0").count() == 20_000
     assert found.count() < 20_600
+
+
+def test_only_tokens_that_lines_share_are_kept_for_line_dedup(spark):
+    alone = [" ".join(f"v{number}x{word}" for word in range(20)) for number in range(50)]
+    base = " ".join(WORDS)
+    docs = documents(spark, [*alone, base, alone[0], f"{base} end", "short line", "short line"])
+    rows = line_dedup._later_holders(docs, 0.8).collect()
+    assert sorted(row.line.doc_id for row in rows if row.token < 0) == [51, 54]  # exact copies, a row each
+    assert {(row.line.doc_id, row.head.line.doc_id) for row in rows if row.token >= 0} == {(52, 50)}
