abandoned_carts: parse each log line once

Symptom: abandoned_carts read the kept log lines again for sessions, carts and orders, and twice for each session labelling.
Evidence: Six stages parsed the same 0.9 million lines; over 0.07 GB the job read 8,051,467 rows and 1,332 MB of shuffled data and took 1,707 CPU seconds a GB.
Fix: Store the four request columns that are needed, and label each request with its session's start, so that carts need no second pass over all requests.
Effect: at 1 GB of input CPU 1717 -> 722 s, shuffle 6.62 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 11.17 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 352 -> 336 MB; at 6 GB of input CPU 6914 -> 3468 s, shuffle 43.97 -> 38.31 GB, spill 0.00 -> 0.00 GB, read 101.66 -> 70.56 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1302 -> 913 s, shuffle 6.62 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 16.35 -> 11.17 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -264,7 +264,7 @@ def top_viewed_books(requests: DataFrame, k: int = 20) -> DataFrame:
 
 
 def label_sessions(requests: DataFrame, *keep: str, gap_minutes: int = 30, bucket: str = "1 hour") -> DataFrame:
-    """Each user's requests with ``origin``, which is the same for all requests of a session.
+    """Each user's requests with ``session_start``, the time of the first request in the same session.
 
     A session ends at a gap longer than ``gap_minutes``; ``keep`` names further columns to return.
 
@@ -275,52 +275,27 @@ def label_sessions(requests: DataFrame, *keep: str, gap_minutes: int = 30, bucke
     """
     gap = gap_minutes * 60 * 1_000_000
     ev = requests.filter(F.col("user_email").isNotNull()).select(
-        user_of().alias("user"),
-        "event_time",
-        "route",
-        *keep,
-        F.unix_micros("event_time").alias("t"),
-        F.window("event_time", bucket).start.alias("bucket"),
+        user_of().alias("user"), "event_time", "route", *keep, F.window("event_time", bucket).start.alias("bucket")
     )
-    in_bucket = Window.partitionBy("user", "bucket").orderBy("t")
-    local = ev.withColumn("prev_t", F.lag("t").over(in_bucket)).withColumn(
-        "local_idx",
-        F.sum(F.when(F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap), 1).otherwise(0)).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    in_bucket = Window.partitionBy("user", "bucket").orderBy("event_time")
+    local = ev.withColumn("_before", F.lag("event_time").over(in_bucket)).withColumn(
+        "_start", F.max(F.when(_gap_over(gap, "event_time", "_before") == 1, F.col("event_time"))).over(in_bucket)
     )
     buckets = local.groupBy("user", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("local_idx").alias("n_local")
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.max("_start").alias("_last_start")
     )
     per_user = Window.partitionBy("user").orderBy("bucket")
+    # a bucket that only continues a session has no start of its own
+    own_start = F.when((F.col("_last_start") > F.col("_first")) | (F.col("_apart") == 1), F.col("_last_start"))
     linked = (
-        buckets.withColumn("prev_last_t", F.lag("last_t").over(per_user))
-        .withColumn("continues", F.coalesce(F.col("first_t") - F.col("prev_last_t") <= gap, F.lit(False)))
-        .withColumn(
-            "own_last",
-            F.when(
-                (F.col("n_local") > 1) | ~F.col("continues"),
-                F.struct(F.col("bucket").alias("b"), F.col("n_local").alias("i")),
-            ),
-        )
-        .withColumn(
-            "last_origin",
-            F.last("own_last", ignorenulls=True).over(per_user.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .withColumn(
-            "first_origin",
-            F.when(F.col("continues"), F.lag("last_origin").over(per_user)).otherwise(
-                F.struct(F.col("bucket").alias("b"), F.lit(1).cast("long").alias("i"))
-            ),
-        )
-        .select("user", "bucket", "first_origin")
-    )
-    return local.join(linked, ["user", "bucket"]).withColumn(
-        "origin",
-        F.when(F.col("local_idx") == 1, F.col("first_origin")).otherwise(
-            F.struct(F.col("bucket").alias("b"), F.col("local_idx").cast("long").alias("i"))
-        ),
+        buckets.withColumn("_before", F.lag("_last").over(per_user))
+        .withColumn("_apart", _gap_over(gap, "_first", "_before"))
+        .withColumn("_latest", F.max(own_start).over(per_user))
+        .withColumn("_continued", F.when(F.col("_apart") == 0, F.lag("_latest").over(per_user)))
+        .select("user", "bucket", "_first", "_continued")
     )
+    start = F.when(F.col("_start") == F.col("_first"), F.coalesce("_continued", "_start")).otherwise(F.col("_start"))
+    return local.join(linked, ["user", "bucket"]).select("user", "event_time", "route", *keep, start.alias("session_start"))
 
 
 def user_sessions(requests: DataFrame, gap_minutes: int = 30, bucket: str = "1 hour") -> DataFrame:

@@ -1,6 +1,7 @@
 """Carts, recommendations, search, snapshot trends, and jobs that change stored tables."""
 
 import math
+import random
 import re
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
@@ -14,6 +15,7 @@ from quire.operators.gates import land
 from quire.operators.versions import version_spans
 from quire.plans import lake as L
 from quire.plans import upkeep as U
+from quire.plans.clickstream import label_sessions
 from quire.plans.discovery import abandoned_carts, book_recommendations, catalog_search
 from quire.plans.features import FEATURE_COLUMNS, build_customer_features
 from quire.plans.imports import import_orders
@@ -100,6 +102,36 @@ def test_carts_are_abandoned_unless_ordered_within_a_day(spark):
     assert found == {"a@x": (1, Decimal("5.00"), "k1"), "c@x": (1, Decimal("0.00"), None), "d@x": (1, Decimal("5.00"), None)}
 
 
+def test_carts_read_their_requests_once(spark):
+    path = new_work_dir(spark, "test")
+    # made up for the test: an address in capitals, additions without an isbn, a repeated row, a request of nobody
+    events = [("A@x", 0, "home_view", None), ("a@x", 9, "add_to_cart", "1-2"), ("a@x", 9, "add_to_cart", "12"), ("a@x", 20, "add_to_cart", None)]
+    events += [("b@x", 0, "add_to_cart", None), ("b@x", 1, "add_to_cart", ""), (None, 0, "add_to_cart", "12")]
+    rows = [(user, NOON + timedelta(minutes=minute), route, isbn) for user, minute, route, isbn in events * 2]
+    spark.createDataFrame(rows, "user_email string, event_time timestamp, route string, isbn string").write.parquet(path)
+    books = spark.createDataFrame([], "book_id string, isbn string, price decimal(10,2), deleted_at timestamp")
+    found = abandoned_carts(spark.read.parquet(path), books, spark.createDataFrame([], "customer_id string, email string"))
+    assert found.inputFiles() == []  # what is returned doesn't go back to the log
+    start = NOON.replace(tzinfo=None)
+    assert list(map(tuple, found.collect())) == [("a@x", start, start + timedelta(minutes=20), 1, Decimal("0.00"), None)]
+
+
+def test_requests_know_when_their_session_began(spark):
+    random.seed(4)
+    gaps = [0, 1, 29, 30, 30, 31, 61, 200]  # minutes; sessions last for hours, and some requests share their time
+    events, expected = [(None, NOON, "home_view")], []
+    for user in ("a", "b"):
+        time = begun = NOON
+        for gap in [0, *random.choices(gaps, k=300)]:
+            time += timedelta(minutes=gap)
+            begun = time if gap > 30 else begun
+            events.append((user.upper(), time, "home_view"))
+            expected.append((user, time.replace(tzinfo=None), begun.replace(tzinfo=None)))
+    requests = spark.createDataFrame(events, "user_email string, event_time timestamp, route string")
+    found = label_sessions(requests).select("user", "event_time", "session_start").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def _ranked(scores, k=10):
     best = sorted(((-round(score, 6), book) for book, score in scores.items()))[:k]
     return [(rank, book, pytest.approx(-score, abs=2e-6)) for rank, (score, book) in enumerate(best, 1)]
