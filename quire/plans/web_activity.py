@@ -29,17 +29,18 @@ def daily_activity(log: DataFrame) -> DataFrame:
     """Requests per user, day and the day from whose end on they were known (``known_at``).
 
     Lines of the same text count once, from their first arrival on. They are told apart by a
-    digest, so the text itself isn't shuffled.
+    digest, so the text itself isn't shuffled, and of its times only the days are.
     """
     digested = log.withColumn("_digest", F.unhex(F.md5("line")))
     requests = request_routes(parse_access_log(digested, ("arrival_time", "_digest")))
     once = (
         requests.filter("not is_malformed and user_email is not null")
-        .groupBy("_digest", user_of().alias("email"), "event_time", "route")
-        .agg(F.min("arrival_time").alias("_arrived"))
+        .select("_digest", user_of().alias("email"), utc_day().alias("day"), "route", utc_day("arrival_time").alias("_arrived"))
+        .groupBy("_digest", "email", "day", "route")
+        .agg(F.min("_arrived").alias("_arrived"))
     )
-    known = F.date_trunc("day", F.greatest("_arrived", "event_time"))
-    return once.groupBy("email", utc_day().alias("day"), known.alias("known_at")).agg(
+    known = F.greatest("_arrived", "day")
+    return once.groupBy("email", "day", known.alias("known_at")).agg(
         F.count("*").alias("requests_30d"), *[F.count_if(F.col("route") == route).alias(name) for name, route in ROUTE_COUNTS.items()]
     )
 
@@ -57,10 +58,8 @@ def web_activity(customers: DataFrame, log: DataFrame, dates: Sequence[date]) ->
     )
     recent = (
         daily.select("email", "day", *counts, F.explode(counting).alias("snapshot_date"))
-        .groupBy("email", "snapshot_date", "day")
-        .agg(*[F.sum(name).alias(name) for name in counts])
         .groupBy("email", "snapshot_date")
-        .agg(F.count("*").alias("active_days_30d"), *[F.sum(name).alias(name) for name in counts])
+        .agg(F.size(F.collect_set("day")).alias("active_days_30d"), *[F.sum(name).alias(name) for name in counts])
     )
     last = versions_as_of(daily.select("email", "day", "known_at"), ["email"], ["day"], "known_at", dates)
     found = customers.join(last.drop("known_at"), ["email", "snapshot_date"], "left").join(recent, ["email", "snapshot_date"], "left")

@@ -6,6 +6,7 @@ All rows that the tests build are made up.
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -18,7 +19,7 @@ from quire.plans import mart as M
 from quire.plans import upkeep as U
 from quire.plans.reconciliation import reconcile_orders
 from quire.plans.shop import DEFAULT_RUN_TIME, Shop
-from quire.plans.web_activity import web_activity
+from quire.plans.web_activity import daily_activity, web_activity
 from quire.session import new_work_dir
 from quire.sources import tables
 from quire.sources.extracts import read_extract
@@ -108,11 +109,33 @@ def test_restocking_beats_the_mean(spark):
     assert {(row.expected_units, row.restock_units) for row in empty.collect()} == {(0.0, 0)}
 
 
-def test_web_activity_counts_what_was_known(spark):
-    def line(user: str, when: datetime, url: str) -> str:
-        stamp = when.strftime("%d/%b/%Y:%H:%M:%S +0000")
-        return f'1.2.3.4 - {user} [{stamp}] "GET {url} HTTP/1.1" 200 9 "-" "agent" "session_id=1 event_type=search"'
+def line(user: str, when: datetime, url: str) -> str:
+    """A log line made up for the tests."""
+    stamp = when.strftime("%d/%b/%Y:%H:%M:%S +0000")
+    return f'1.2.3.4 - {user} [{stamp}] "GET {url} HTTP/1.1" 200 9 "-" "agent" "session_id=1 event_type=search"'
+
+
+def test_lines_count_once_from_their_first_known_arrival(spark):
+    delivered = [
+        (line("A@x.org", at(1.2), "/search?q=x"), at(5)), (line("A@x.org", at(1.2), "/search?q=x"), at(3.5)),
+        (line("A@x.org", at(1.2), "/search?q=x"), None),  # a copy of unknown arrival doesn't make the line known earlier
+        (line("a@x.org", at(1.2), "/search?q=x"), at(3.1)),  # another text, hence another request
+        (line("a@x.org", at(1.9), "/home"), None), (line("a@x.org", at(2), "/home"), at(1)), (None, at(1)),
+    ]
+    log = spark.createDataFrame([(arrived, text) for text, arrived in delivered], "arrival_time timestamp, line string")
+    found = daily_activity(log).select("email", "day", F.to_date("known_at"), "requests_30d", "searches_30d").collect()
+    first, second, later = (at(day).date() for day in (1, 2, 3))
+    assert sorted(map(tuple, found)) == [
+        ("a@x.org", first, first, 1, 0), ("a@x.org", first, later, 2, 2), ("a@x.org", second, second, 1, 0),
+    ]
+    customers = spark.createDataFrame([("1", date(2024, 4, 1), "a@x.org")], "customer_id string, snapshot_date date, email string")
+    activity = web_activity(customers, log, [date(2024, 4, 1)])
+    assert [tuple(row[2:]) for row in activity.collect()] == [(29, 4, 2, 2, 0, 0)]
+    plan = activity._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(email#\d+, snapshot_date#\d+, day#", plan)  # days aren't moved one by one
 
+
+def test_web_activity_counts_what_was_known(spark):
     april, may = date(2024, 4, 1), date(2024, 5, 1)
     delivered = [
         (line("A@x.org", at(1), "/search?q=x"), at(1)),  # 30 days before April
